@@ -83,6 +83,12 @@ def _cycle_position(day: Column) -> tuple[Column, Column]:
     return k, (n - k * CYCLE_DAYS).cast("int")
 
 
+def _lookup(cycle: DataFrame, name: str) -> DataFrame:
+    """The cycle table under an alias. Every lookup joins the same cached plan,
+    so Spark broadcasts it once per query and reuses that exchange."""
+    return F.broadcast(cycle).alias(name)
+
+
 def with_business_ordinal(
     df: DataFrame,
     day: str | Column,
@@ -97,34 +103,32 @@ def with_business_ordinal(
     cycle, total = business_cycle(df.sparkSession, rules)
     day_col = F.to_date(F.col(day) if isinstance(day, str) else day)
     k, doc = _cycle_position(day_col)
-    doc_c, k_c, ord_c, flag_c = f"__doc_{out}", f"__k_{out}", f"__ord_{out}", f"__bd_{out}"
-    lookup = F.broadcast(
-        cycle.select(
-            F.col("doc").alias(doc_c), F.col("bd_ord").alias(ord_c), F.col("is_business").alias(flag_c)
-        )
-    )
-    joined = df.withColumns({doc_c: doc, k_c: k}).join(lookup, doc_c, "left")
-    cols = {out: (F.col(k_c) * total + F.col(ord_c)).cast("int")}
+    doc_c, k_c, alias = f"__doc_{out}", f"__k_{out}", f"__cycle_{out}"
+    right = _lookup(cycle, alias)
+    joined = df.withColumns({doc_c: doc, k_c: k}).join(right, F.col(doc_c) == F.col(f"{alias}.doc"), "left")
+    cols = {out: (F.col(k_c) * total + F.col(f"{alias}.bd_ord")).cast("int")}
     if flag_out:
-        cols[flag_out] = F.col(flag_c) == 1
-    return joined.withColumns(cols).drop(doc_c, k_c, ord_c, flag_c)
+        cols[flag_out] = F.col(f"{alias}.is_business") == 1
+    kept = [F.col(c) for c in df.columns]
+    return joined.select(*kept, *[v.alias(n) for n, v in cols.items()])
 
 
 def with_business_day_at(df: DataFrame, ordinal: str | Column, out: str, rules: str = AS_WRITTEN) -> DataFrame:
     """Add ``out``: the business day whose global ordinal is ``ordinal``.
 
-    NULL for a NULL ordinal or when that day would lie after 9999-12-31.
+    NULL for a NULL ordinal or when that day would lie after 9999-12-31. The
+    ordinal is unique among business days, so this is an equi-join on it.
     """
     cycle, total = business_cycle(df.sparkSession, rules)
     t = F.col(ordinal) if isinstance(ordinal, str) else ordinal
     k = F.floor((t - 1) / F.lit(total))
-    r_c, k_c, doc_c = f"__r_{out}", f"__k_{out}", f"__doc_{out}"
-    lookup = F.broadcast(
-        cycle.where(F.col("is_business") == 1).select(F.col("bd_ord").alias(r_c), F.col("doc").alias(doc_c))
-    )
-    joined = df.withColumns({k_c: k, r_c: (t - k * total).cast("int")}).join(lookup, r_c, "left")
-    day = F.date_add(F.lit(CYCLE_START).cast("date"), (F.col(k_c) * CYCLE_DAYS + F.col(doc_c)).cast("int"))
-    return joined.withColumn(out, F.when(day <= F.lit(LAST_DATE).cast("date"), day)).drop(r_c, k_c, doc_c)
+    r_c, k_c, alias = f"__r_{out}", f"__k_{out}", f"__cycle_{out}"
+    right = _lookup(cycle, alias)
+    cond = (F.col(r_c) == F.col(f"{alias}.bd_ord")) & (F.col(f"{alias}.is_business") == 1)
+    joined = df.withColumns({k_c: k, r_c: (t - k * total).cast("int")}).join(right, cond, "left")
+    day = F.date_add(F.lit(CYCLE_START).cast("date"), (F.col(k_c) * CYCLE_DAYS + F.col(f"{alias}.doc")).cast("int"))
+    kept = [F.col(c) for c in df.columns]
+    return joined.select(*kept, F.when(day <= F.lit(LAST_DATE).cast("date"), day).alias(out))
 
 
 def business_days_between(
