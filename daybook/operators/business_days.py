@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.holidays import AS_WRITTEN, is_business_day
+from daybook.sources.warehouse import checkpointed
 
 CYCLE_DAYS = 146097
 CYCLE_START = "2000-01-01"
@@ -45,7 +46,8 @@ def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFr
 
     Columns: ``doc`` (day of cycle, 0 = 2000-01-01), ``is_business`` (0/1) and
     ``bd_ord`` (business days of the cycle up to and including ``doc``).
-    The table is cached for the session; it never grows with the data.
+    The table is written once per session to the shared checkpoint folder,
+    which also cuts its lineage; it never grows with the data.
     """
     key = (_session_key(spark), rules)
     if key in _cycles:
@@ -67,11 +69,10 @@ def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFr
     within = flagged.withColumn(
         "in_year", F.sum("is_business").over(Window.partitionBy("year_in_cycle").orderBy("doc"))
     )
-    cycle = (
-        within.join(F.broadcast(offsets), "year_in_cycle")
-        .select("doc", "is_business", (F.col("before") + F.col("in_year")).cast("int").alias("bd_ord"))
-        .cache()
+    cycle = within.join(F.broadcast(offsets), "year_in_cycle").select(
+        "doc", "is_business", (F.col("before") + F.col("in_year")).cast("int").alias("bd_ord")
     )
+    cycle = checkpointed(cycle)
     total = cycle.agg(F.max("bd_ord")).first()[0]
     _cycles[key] = (cycle, int(total))
     return _cycles[key]
