@@ -25,6 +25,7 @@ from daybook.operators.aggregates import validate_week_lengths
 from daybook.operators.joins import update_from
 from daybook.operators.windows import distinct_days, week_of_quarter
 from daybook.plans.dimension import DEFAULT_END, DEFAULT_START, date_dimension, dimension_columns
+from daybook.plans.holiday_feed import CURRENT_FEED_SQL
 from daybook.plans.holiday_feed import holiday_feed_current_rows
 from daybook.sources.feed import strip_commas
 from daybook.sources.spine import days_between_columns
@@ -416,3 +417,12 @@ SELECT d AS date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS
        {calendar_sql.holiday_label('d')} AS holidays, {calendar_sql.is_business('d')} AS business_days_flag,
        {calendar_sql.week_of_quarter('d')} AS week_of_quarter
 FROM cal"""
+
+APPLY_FEED_HOLIDAYS_TO_DIMENSION_SQL = f"""
+WITH cur AS (SELECT * FROM {CURRENT_FEED_SQL} WHERE country = 'US'),
+pairs AS (SELECT DISTINCT date, replace(local_name, ',', '') AS name FROM cur),
+usable AS (SELECT date, min(name) AS name FROM pairs GROUP BY date HAVING count(*) = 1),
+stored AS (SELECT DISTINCT calendar_date, meta_job_id, holidays FROM calendar_days)
+SELECT stored.calendar_date, stored.meta_job_id, coalesce(usable.name, stored.holidays) AS holidays,
+       usable.name IS NOT NULL AS updated
+FROM stored LEFT JOIN usable ON usable.date = stored.calendar_date"""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the final tables of the streaming jobs, over the whole source tables."""
 
 from daybook.plans import calendar_sql
+from daybook.plans.holiday_feed import HOLIDAY_FEED_CURRENT_SQL
 from daybook.plans.receivables import _CAL
 
 STREAM_DEDUPE_PAYMENT_EVENTS_SQL = """
@@ -32,3 +33,5 @@ SELECT load_date, count(*) AS n_loaded,
        count(*) FILTER (WHERE issue_date IS NOT NULL AND l.ord - i.ord > 5) AS n_late
 FROM inv JOIN cal l ON l.d = inv.load_date LEFT JOIN cal i ON i.d = inv.issue_date
 GROUP BY load_date"""
+
+HOLIDAY_FEED_STREAM_SQL = HOLIDAY_FEED_CURRENT_SQL
