@@ -24,7 +24,7 @@ from daybook.plans import calendar_sql
 from daybook.operators.aggregates import validate_week_lengths
 from daybook.operators.joins import update_from
 from daybook.operators.windows import distinct_days, week_of_quarter
-from daybook.plans.dimension import DEFAULT_END, DEFAULT_START, date_dimension, dimension_columns
+from daybook.plans.dimension import DEFAULT_END, DEFAULT_START, date_dimension, dimension_columns, dimension_sql
 from daybook.plans.holiday_feed import CURRENT_FEED_SQL
 from daybook.plans.holiday_feed import holiday_feed_current_rows
 from daybook.sources.feed import strip_commas
@@ -426,3 +426,22 @@ stored AS (SELECT DISTINCT calendar_date, meta_job_id, holidays FROM calendar_da
 SELECT stored.calendar_date, stored.meta_job_id, coalesce(usable.name, stored.holidays) AS holidays,
        usable.name IS NOT NULL AS updated
 FROM stored LEFT JOIN usable ON usable.date = stored.calendar_date"""
+
+_SCD2_SOURCE = dimension_sql(True, stored=True, as_of=SCD2_AS_OF, job_id=SCD2_JOB_ID)
+_SAME = " AND ".join(f"c.{c} IS NOT DISTINCT FROM s.{c}" for c in TRACKED)
+
+DIMENSION_SCD2_MERGE_SQL = f"""
+WITH src AS ({_SCD2_SOURCE}),
+j AS (SELECT c.*, c.meta_is_current AND s.calendar_date IS NOT NULL AND NOT ({_SAME}) AS changed
+      FROM calendar_days c LEFT JOIN src s ON s.calendar_date = c.calendar_date),
+closed AS (
+  SELECT * EXCLUDE (changed) REPLACE (
+    CASE WHEN changed THEN false ELSE meta_is_current END AS meta_is_current,
+    CASE WHEN changed THEN TIMESTAMP '{SCD2_AS_OF}' ELSE meta_updated_date END AS meta_updated_date,
+    CASE WHEN changed THEN TIMESTAMP '{SCD2_AS_OF}' ELSE meta_effective_to END AS meta_effective_to)
+  FROM j),
+days AS (SELECT calendar_date, bool_or(changed) AS any_changed FROM j GROUP BY calendar_date)
+SELECT * FROM closed
+UNION ALL
+SELECT src.* FROM src LEFT JOIN days ON days.calendar_date = src.calendar_date
+WHERE days.calendar_date IS NULL OR days.any_changed"""

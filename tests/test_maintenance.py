@@ -104,3 +104,9 @@ def test_extend_resumes_without_rewriting(spark, scratch):
     assert full.count() == (dt.date(2018, 1, 1) - dt.date(2012, 1, 1)).days
     assert full.select("date").distinct().count() == full.count()
     assert first.count() < full.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scd2_merge_matches_reference_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert assert_same(mt.dimension_scd2_merge(spark, tables), tables, mt.DIMENSION_SCD2_MERGE_SQL) > 40000
