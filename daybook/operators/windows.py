@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import calendar as cal
+from daybook.functions import weeks
 from daybook.operators.business import quarter_anchors
 from daybook.operators.joins import attach_quarter_anchor
 
@@ -42,20 +43,30 @@ def distinct_days(dim: DataFrame) -> DataFrame:
     )
 
 
-def weekday_in_month(dim: DataFrame, out: str = "day_of_week_in_month") -> DataFrame:
-    """Which occurrence of its weekday each stored day is in its month."""
+def weekday_in_month(dim: DataFrame, out: str = "day_of_week_in_month", d: str | None = None) -> DataFrame:
+    """Which occurrence of its weekday each stored day is in its month.
+
+    With ``d`` (a day column of a fact table or a partial range) the calendar
+    closed form is used instead of the window.
+    """
+    if d is not None:
+        return dim.withColumn(out, weeks.day_of_week_in_month(cal.as_day(F.col(d))))
     w = Window.partitionBy("year", "month", "day_name").orderBy("date")
     return dim.withColumn(out, F.row_number().over(w).cast("int"))
 
 
-def weekday_in_quarter(dim: DataFrame, out: str = "day_in_quarter") -> DataFrame:
-    """Which occurrence of its weekday each stored day is in its quarter."""
+def weekday_in_quarter(dim: DataFrame, out: str = "day_in_quarter", d: str | None = None) -> DataFrame:
+    """Which occurrence of its weekday each stored day is in its quarter (closed form with ``d``)."""
+    if d is not None:
+        return dim.withColumn(out, weeks.day_in_quarter(cal.as_day(F.col(d))))
     w = Window.partitionBy("year", "quarter", "day_name").orderBy("date")
     return dim.withColumn(out, F.row_number().over(w).cast("int"))
 
 
-def raw_week_of_quarter(dim: DataFrame, out: str = "raw_week_of_quarter") -> DataFrame:
-    """Dense rank of the Sunday-start week of year within the quarter."""
+def raw_week_of_quarter(dim: DataFrame, out: str = "raw_week_of_quarter", d: str | None = None) -> DataFrame:
+    """Dense rank of the Sunday-start week of year within the quarter (closed form with ``d``)."""
+    if d is not None:
+        return dim.withColumn(out, weeks.raw_week_of_quarter(cal.as_day(F.col(d))))
     w = Window.partitionBy("year", "quarter").orderBy("sunday_week")
     return (
         dim.withColumn("sunday_week", cal.sunday_week_of_year(cal.as_day(F.col("date"))))
@@ -64,14 +75,24 @@ def raw_week_of_quarter(dim: DataFrame, out: str = "raw_week_of_quarter") -> Dat
     )
 
 
-def week_of_quarter(dim: DataFrame, out: str = "week_of_quarter") -> DataFrame:
+def week_of_quarter(dim: DataFrame, out: str = "week_of_quarter", d: str | None = None) -> DataFrame:
     """The custom week of quarter from the stored days.
 
     A quarter's anchor is its first stored Sunday unless that falls on day 1,
     7 or 8. With an anchor, days before it in the quarter's first month are
     week 0 and days on or after it are the raw rank less one; otherwise the
     raw rank stands. Adds ``day_in_quarter`` and ``raw_week_of_quarter`` too.
+    With ``d`` the calendar closed forms are used, row by row.
     """
+    if d is not None:
+        day = cal.as_day(F.col(d))
+        return dim.withColumns(
+            {
+                "day_in_quarter": weeks.day_in_quarter(day),
+                "raw_week_of_quarter": weeks.raw_week_of_quarter(day),
+                out: weeks.week_of_quarter(day),
+            }
+        )
     ranked = raw_week_of_quarter(weekday_in_quarter(dim))
     anchors = quarter_anchors(ranked)
     joined = attach_quarter_anchor(ranked, anchors)
