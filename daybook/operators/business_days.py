@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.holidays import AS_WRITTEN, is_business_day
-from daybook.sources.warehouse import checkpointed
+from daybook.sources.warehouse import fresh_folder
 
 CYCLE_DAYS = 146097
 CYCLE_START = "2000-01-01"
@@ -44,10 +44,13 @@ def _session_key(spark: SparkSession) -> str:
 def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFrame, int]:
     """The business calendar of one 400-year cycle and its business-day total.
 
-    Columns: ``doc`` (day of cycle, 0 = 2000-01-01), ``is_business`` (0/1) and
-    ``bd_ord`` (business days of the cycle up to and including ``doc``).
-    The table is written once per session to the shared checkpoint folder,
-    which also cuts its lineage; it never grows with the data.
+    Columns: ``doc`` (day of cycle, 0 = 2000-01-01), ``is_business`` (0/1),
+    ``bd_ord`` (business days of the cycle up to and including ``doc``) and
+    ``code`` = ``2 * bd_ord + is_business``. Lookups read only ``doc`` and
+    ``code``, so all of them scan the same two columns and share one broadcast.
+    The table is written once per session as Parquet under the shared
+    checkpoint folder and read back, which cuts its lineage and lets every
+    lookup in a query share one broadcast; it never grows with the data.
     """
     key = (_session_key(spark), rules)
     if key in _cycles:
@@ -69,10 +72,13 @@ def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFr
     within = flagged.withColumn(
         "in_year", F.sum("is_business").over(Window.partitionBy("year_in_cycle").orderBy("doc"))
     )
+    bd_ord = (F.col("before") + F.col("in_year")).cast("int")
     cycle = within.join(F.broadcast(offsets), "year_in_cycle").select(
-        "doc", "is_business", (F.col("before") + F.col("in_year")).cast("int").alias("bd_ord")
+        "doc", "is_business", bd_ord.alias("bd_ord"), (bd_ord * 2 + F.col("is_business")).alias("code")
     )
-    cycle = checkpointed(cycle)
+    path = fresh_folder(spark, f"business-cycle-{rules}")
+    cycle.write.parquet(path)
+    cycle = spark.read.parquet(path)
     total = cycle.agg(F.max("bd_ord")).first()[0]
     _cycles[key] = (cycle, int(total))
     return _cycles[key]
@@ -85,9 +91,8 @@ def _cycle_position(day: Column) -> tuple[Column, Column]:
 
 
 def _lookup(cycle: DataFrame, name: str) -> DataFrame:
-    """The cycle table under an alias. Every lookup joins the same cached plan,
-    so Spark broadcasts it once per query and reuses that exchange."""
-    return F.broadcast(cycle).alias(name)
+    """The cycle's ``doc`` and ``code`` under an alias, hinted for broadcast."""
+    return F.broadcast(cycle.select("doc", "code")).alias(name)
 
 
 def with_business_ordinal(
@@ -107,9 +112,10 @@ def with_business_ordinal(
     doc_c, k_c, alias = f"__doc_{out}", f"__k_{out}", f"__cycle_{out}"
     right = _lookup(cycle, alias)
     joined = df.withColumns({doc_c: doc, k_c: k}).join(right, F.col(doc_c) == F.col(f"{alias}.doc"), "left")
-    cols = {out: (F.col(k_c) * total + F.col(f"{alias}.bd_ord")).cast("int")}
+    code = F.col(f"{alias}.code")
+    cols = {out: (F.col(k_c) * total + F.floor(code / 2)).cast("int")}
     if flag_out:
-        cols[flag_out] = F.col(f"{alias}.is_business") == 1
+        cols[flag_out] = (code % 2) == 1
     kept = [F.col(c) for c in df.columns]
     return joined.select(*kept, *[v.alias(n) for n, v in cols.items()])
 
@@ -117,16 +123,18 @@ def with_business_ordinal(
 def with_business_day_at(df: DataFrame, ordinal: str | Column, out: str, rules: str = AS_WRITTEN) -> DataFrame:
     """Add ``out``: the business day whose global ordinal is ``ordinal``.
 
-    NULL for a NULL ordinal or when that day would lie after 9999-12-31. The
-    ordinal is unique among business days, so this is an equi-join on it.
+    NULL for a NULL ordinal or when that day would lie after 9999-12-31. A
+    business day with in-cycle ordinal ``r`` has ``code = 2r + 1``, which no
+    other day has, so this is an equi-join on ``code``.
     """
     cycle, total = business_cycle(df.sparkSession, rules)
     t = F.col(ordinal) if isinstance(ordinal, str) else ordinal
     k = F.floor((t - 1) / F.lit(total))
-    r_c, k_c, alias = f"__r_{out}", f"__k_{out}", f"__cycle_{out}"
+    c_c, k_c, alias = f"__c_{out}", f"__k_{out}", f"__cycle_{out}"
     right = _lookup(cycle, alias)
-    cond = (F.col(r_c) == F.col(f"{alias}.bd_ord")) & (F.col(f"{alias}.is_business") == 1)
-    joined = df.withColumns({k_c: k, r_c: (t - k * total).cast("int")}).join(right, cond, "left")
+    joined = df.withColumns({k_c: k, c_c: ((t - k * total) * 2 + 1).cast("int")}).join(
+        right, F.col(c_c) == F.col(f"{alias}.code"), "left"
+    )
     day = F.date_add(F.lit(CYCLE_START).cast("date"), (F.col(k_c) * CYCLE_DAYS + F.col(f"{alias}.doc")).cast("int"))
     kept = [F.col(c) for c in df.columns]
     return joined.select(*kept, F.when(day <= F.lit(LAST_DATE).cast("date"), day).alias(out))
