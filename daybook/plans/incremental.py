@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.plans.invoice_attributes import distinct_rows
 from daybook.plans.weekly_revenue import WEEK_KEYS, weekly_invoice_revenue
-from daybook.sources.warehouse import list_children, path_exists, read_table
+from daybook.sources.warehouse import fresh_folder, list_children, path_exists, read_table
 
 FIRST_RUN_BEFORE = "2024-01-01 00:00:00"
 
@@ -68,8 +68,6 @@ def upsert_weekly_revenue(spark: SparkSession, root: str, invoices: DataFrame, r
 
 def weekly_revenue_incremental_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Two runs - loads before 2024 and the rest - merged into a fresh weekly revenue table."""
-    from daybook.sources.warehouse import fresh_folder
-
     root = root or fresh_folder(spark, "weekly-revenue")
     invoices = read_table(spark, tables_dir, "invoices")
     cutoff = F.lit(FIRST_RUN_BEFORE).cast("timestamp_ntz")
