@@ -117,7 +117,13 @@ def dimension_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = read_table(spark, tables_dir, "calendar_days").select(cal.as_day(F.col("date")).alias("day"))
     counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
     bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    every = days_between_columns(bounds, "lo", "hi", "day").select("day")
+    # One row per year of the range first, spread over tasks, then its days.
+    years = bounds.select("lo", "hi", F.explode(F.sequence(F.year("lo"), F.year("hi"))).alias("y")).repartition("y")
+    spans = years.select(
+        F.greatest("lo", F.make_date("y", F.lit(1), F.lit(1))).alias("a"),
+        F.least("hi", F.make_date("y", F.lit(12), F.lit(31))).alias("b"),
+    )
+    every = days_between_columns(spans, "a", "b", "day").select("day")
     return (
         every.join(counts, "day", "left")
         .select(cal.calendar_date_text(F.col("day")).alias("calendar_date"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

@@ -144,6 +144,8 @@ def open_invoices_per_day(spark: SparkSession, tables_dir: str, start: str = SPA
     Each invoice adds one on its issue day and removes one on the later of its
     issue and payment days. Those changes are summed per day (events before
     ``start`` land on ``start``) and run forward over the days of the span.
+    The per-year table that carries the running total between years has one
+    row per year of the span and is broadcast.
     """
     first = F.lit(start).cast("date")
     inv = _invoices(spark, tables_dir, ["issued_at", "paid_on"]).where(F.col("issued_at").isNotNull())
@@ -161,12 +163,18 @@ def open_invoices_per_day(spark: SparkSession, tables_dir: str, start: str = SPA
         .agg(F.sum("delta").alias("delta"))
     )
     days = date_spine(spark, start, end, "day").join(deltas, "day", "left")
-    # One row per day of the span: a bounded, single-task running sum.
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(
+    days = days.withColumns({"delta": F.coalesce("delta", F.lit(0)), "__y": F.year("day")})
+    # Running sum in two levels: within each year (one window partition per
+    # year), plus the total of the years before it (one row per year).
+    per_year = days.groupBy("__y").agg(F.sum("delta").alias("__n"))
+    before = per_year.select(
+        "__y", (F.sum("__n").over(Window.orderBy("__y")) - F.col("__n")).alias("__before")
+    )
+    in_year = Window.partitionBy("__y").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(F.broadcast(before), "__y").select(
         "day",
         hol.is_business_day(F.col("day")).alias("business_days_flag"),
-        F.coalesce(F.sum(F.coalesce("delta", F.lit(0))).over(running), F.lit(0)).cast("long").alias("open_invoices"),
+        (F.col("__before") + F.sum("delta").over(in_year)).cast("long").alias("open_invoices"),
     )
 
 
