@@ -170,6 +170,8 @@ def holiday_feed(payloads: DataFrame, current_path: str, quarantine_path: str, c
     rewritten if the batch is replayed) and merges the latest good fetch of
     each country-year into the current table, where only a later fetch can
     replace a country-year. Replays and out-of-order arrivals change nothing.
+    The current table is kept as committed version folders (see
+    ``merge_current_holidays``); read it with ``read_current_holidays``.
     """
     spark = payloads.sparkSession
 

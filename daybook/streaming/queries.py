@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.holiday_feed import CURRENT_COLUMNS
+from daybook.plans.holiday_feed import CURRENT_COLUMNS, read_current_holidays
 from daybook.sources.warehouse import fresh_folder
 from daybook.streaming import jobs
 
@@ -63,4 +63,4 @@ def holiday_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             _source(spark, tables_dir, "holiday_payloads"), f"{out}/current", f"{out}/quarantine", f"{out}/checkpoint"
         )
     )
-    return spark.read.parquet(f"{out}/current").select(*CURRENT_COLUMNS)
+    return read_current_holidays(spark, f"{out}/current").select(*CURRENT_COLUMNS)

@@ -83,7 +83,7 @@ def test_holiday_feed_stream_in_any_order(spark, data_root, scratch):
     for batch in ([2], [0], [1]):
         _land(spark, tables, "holiday_payloads", landing, 3, batch)
         _run(jobs.holiday_feed(jobs.stream_source(spark, landing, "holiday_payloads*.parquet"), current, quarantine_dir, ck))
-    got = _rows(spark.read.parquet(current).select(*hf.CURRENT_COLUMNS))
+    got = _rows(hf.read_current_holidays(spark, current).select(*hf.CURRENT_COLUMNS))
     assert got == sorted(feedcheck.current(feedcheck.payload_rows(tables)))
     bad = {r.payload_id for r in spark.read.parquet(quarantine_dir).collect()}
     assert bad == {r["payload_id"] for r in feedcheck.payload_rows(tables) if feedcheck.reason(r["value"])}
