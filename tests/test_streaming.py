@@ -1,5 +1,7 @@
 """Streaming jobs: split the source into landed files, stop and restart, compare with batch results."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ from tests.sqlcheck import assert_same
 
 
 def _land(spark, tables, name, landing, parts, which):
-    """Write the table as ``parts`` files and land those numbered in ``which``."""
+    """Split the table into ``parts`` files by row hash and land those numbered in ``which``.
+
+    Each part is written in a staging folder and its single file is then
+    moved into the landing folder under the table's name, as a loader would.
+    """
     df = spark.read.parquet(f"{tables}/{name}.parquet")
     chunks = df.withColumn("__part", F.abs(F.hash(*df.columns)) % parts)
     for i in which:
-        chunks.where(F.col("__part") == i).drop("__part").coalesce(1).write.mode("overwrite").parquet(f"{landing}/stage-{i}")
-        [f] = [p for p in __import__("os").listdir(f"{landing}/stage-{i}") if p.endswith(".parquet")]
-        __import__("os").rename(f"{landing}/stage-{i}/{f}", f"{landing}/{name}-{i:03d}.parquet")
+        stage = f"{landing}-stage/{i}"
+        chunks.where(F.col("__part") == i).drop("__part").coalesce(1).write.mode("overwrite").parquet(stage)
+        [part_file] = [p for p in os.listdir(stage) if p.endswith(".parquet")]
+        os.makedirs(landing, exist_ok=True)
+        os.replace(f"{stage}/{part_file}", f"{landing}/{name}-{i:03d}.parquet")
 
 
 def _run(query):
