@@ -5,7 +5,7 @@ occurrence in the month or its last occurrence. Rules are tried in order and
 the first match gives the label, so the whole calendar is a single CASE
 expression evaluated per row: no lookup table, no join, valid for every year.
 
-Two rule sets exist. ``as_written`` keeps three quirks of the original load:
+Two rule sets exist. ``as_written`` keeps three quirks of the business calendar as it was first loaded:
 its January block ends the search for every January day, so Martin Luther
 King, Jr. Day is never labelled; the day after Thanksgiving is the fourth
 Friday, which in a year whose November starts on a Friday falls before
@@ -109,7 +109,7 @@ _DECEMBER = (
 RULES: dict[str, tuple[HolidayRule, ...]] = {
     AS_WRITTEN: (
         *_JANUARY,
-        # The original January block has no ELSE: any other January day stops here.
+        # As written, the January block has no ELSE: any other January day stops here.
         HolidayRule(None, "stop", 1),
         HolidayRule(MLK_DAY, "nth_weekday", 1, weekdays=(MON,), nth=3),
         *_FEBRUARY_TO_NOVEMBER,

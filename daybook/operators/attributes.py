@@ -96,7 +96,7 @@ def period_bounds(df: DataFrame, d: str) -> DataFrame:
 def natural_key_hash(df: DataFrame, cols: tuple[str, ...] = ("calendar_date",), out: str = "meta_nk_column_hash") -> DataFrame:
     """Fingerprint of the natural-key columns.
 
-    The default fingerprints the ISO day text. The original template hashed
+    The default fingerprints the ISO day text. An older variant of the load hashed
     ``("date_dim_key", "date", "day_of_the_week", "week_of_year")`` instead;
     pass those columns to get that variant.
     """

@@ -1,7 +1,7 @@
 """Window forms of the weekday ordinals and week of quarter.
 
 These number the days actually present in a stored dimension, as the
-original update statements did: a missing day shifts the numbers after it.
+stored rows say: a missing day shifts the numbers after it.
 Every window is partitioned by year and quarter or month, so a partition holds
 at most 92 rows and the work spreads over as many tasks as there are
 quarters. On a dense calendar they equal the closed forms of

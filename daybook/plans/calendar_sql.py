@@ -2,7 +2,7 @@
 
 These fragments are a second, independent statement of the calendar: the
 holiday CASE, the week of quarter and a dense business calendar with a running
-business-day count. The reference SQL of each job composes them; tests run it
+business-day count. The cross-check SQL of each job composes them; tests run it
 over the same Parquet tables and compare with the Spark result. ``{d}`` stands
 for a DATE expression.
 """

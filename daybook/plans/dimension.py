@@ -158,7 +158,7 @@ def dimension_sql(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
 ) -> str:
-    """Reference SQL (DuckDB) of the dimension: typed layout, or the stored text layout."""
+    """Cross-check SQL (DuckDB) of the dimension: typed layout, or the stored text layout."""
     d = "d"
     qs = "CAST(date_trunc('quarter', d) AS DATE)"
     label = calendar_sql.holiday_label(d, corrected)

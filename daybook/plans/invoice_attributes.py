@@ -146,7 +146,7 @@ def invoice_week_of_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for each job above, over the same Parquet tables.
+# Cross-check SQL (DuckDB) for each job above, over the same Parquet tables.
 _ISSUE_DAYS = "(SELECT DISTINCT invoice_id, CAST(issued_at AS DATE) AS d FROM invoices)"
 _QS = "CAST(date_trunc('quarter', d) AS DATE)"
 

@@ -325,8 +325,8 @@ def extend_dimension_to_facts(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.select("date", "date_dim_key", "holidays", "business_days_flag", "week_of_quarter")
 
 
-# Reference SQL (DuckDB). The week numbering restates the week script: row
-# numbers and dense ranks over the distinct stored days, then the anchor join.
+# Cross-check SQL (DuckDB). The week numbering is restated with row numbers
+# and dense ranks over the distinct stored days, then the anchor join.
 STORED_WEEKS_CTE = """days AS (SELECT DISTINCT CAST(date AS DATE) AS d FROM calendar_days),
 ranked AS (
   SELECT d, year(d) AS y, quarter(d) AS q, month(d) AS m, day(d) AS dom, strftime(d, '%a') AS dn,

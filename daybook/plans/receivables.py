@@ -270,18 +270,18 @@ def payments_settlement_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). ``_CAL`` is a dense business calendar with a running count.
-_CAL = calendar_sql.business_calendar()
+# Cross-check SQL (DuckDB). ``BUSINESS_CALENDAR_SQL`` is a dense business calendar with a running count.
+BUSINESS_CALENDAR_SQL = calendar_sql.business_calendar()
 
 DAYS_TO_PAY_BUSINESS_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 inv AS (SELECT DISTINCT invoice_id, CAST(issued_at AS DATE) AS issue_date, paid_on FROM invoices
         WHERE issued_at IS NOT NULL AND paid_on IS NOT NULL)
 SELECT invoice_id, issue_date, paid_on, CAST(b.ord - a.ord AS INTEGER) AS business_days_to_pay
 FROM inv JOIN cal a ON a.d = inv.issue_date JOIN cal b ON b.d = inv.paid_on"""
 
 LATE_PAYMENT_BUSINESS_DAYS_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 inv AS (SELECT DISTINCT invoice_id, due_on, paid_on FROM invoices WHERE due_on IS NOT NULL AND paid_on IS NOT NULL),
 m AS (SELECT invoice_id, due_on, paid_on,
              CAST(CASE WHEN paid_on > due_on
@@ -301,13 +301,13 @@ SELECT invoice_id, inv.due_on, adjusted_due_on,
 FROM inv LEFT JOIN firsts ON firsts.due_on = inv.due_on"""
 
 ADD_BUSINESS_DAYS_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 inv AS (SELECT DISTINCT invoice_id, CAST(issued_at AS DATE) AS issue_date FROM invoices WHERE issued_at IS NOT NULL)
 SELECT invoice_id, issue_date, b.d AS due_business_date
 FROM inv JOIN cal a ON a.d = inv.issue_date JOIN cal b ON b.bd AND b.ord = a.ord + {BUSINESS_DAYS_AHEAD}"""
 
 WORKDAY_OF_MONTH_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 inv AS (SELECT DISTINCT invoice_id, CAST(issued_at AS DATE) AS issue_date FROM invoices WHERE issued_at IS NOT NULL)
 SELECT invoice_id, issue_date,
        CAST(CASE WHEN c.bd THEN (SELECT count(*) FROM cal m WHERE m.bd AND m.d <= inv.issue_date
@@ -318,7 +318,7 @@ SELECT invoice_id, issue_date,
 FROM inv JOIN cal c ON c.d = inv.issue_date"""
 
 RECEIVABLES_AGING_BUSINESS_DAYS_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 inv AS (SELECT DISTINCT invoice_id, issued_at, paid_on, due_on, status, amount FROM invoices),
 open_ AS (SELECT * FROM inv WHERE issued_at IS NOT NULL AND CAST(issued_at AS DATE) <= DATE '{AGING_AS_OF}'
           AND (paid_on IS NULL OR paid_on > DATE '{AGING_AS_OF}') AND upper(trim(status)) <> 'VOID'),
@@ -362,14 +362,14 @@ SELECT day, revenue,
 FROM daily"""
 
 LINEITEM_SHIP_BUSINESS_DAYS_SQL = f"""
-WITH cal AS {_CAL}
+WITH cal AS {BUSINESS_CALENDAR_SQL}
 SELECT l.l_orderkey, l.l_linenumber, CAST(o.o_orderdate AS DATE) AS order_date, CAST(l.l_shipdate AS DATE) AS ship_date,
        CAST(b.ord - a.ord AS INTEGER) AS business_days_to_ship
 FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey
 JOIN cal a ON a.d = CAST(o.o_orderdate AS DATE) JOIN cal b ON b.d = CAST(l.l_shipdate AS DATE)"""
 
 PAYMENTS_SETTLEMENT_DAY_SQL = f"""
-WITH cal AS {_CAL},
+WITH cal AS {BUSINESS_CALENDAR_SQL},
 ev AS (SELECT DISTINCT event_id, CAST(event_time AS DATE) AS event_date, amount FROM payment_events),
 s AS (SELECT ev.*, (SELECT min(d) FROM cal WHERE cal.d >= ev.event_date AND cal.bd) AS settlement_date FROM ev)
 SELECT settlement_date, count(*) AS n_events, CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS net_amount

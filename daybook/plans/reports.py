@@ -204,7 +204,7 @@ def fact_dates_outside_dimension(spark: SparkSession, tables_dir: str) -> DataFr
     return out
 
 
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 def _dim_sql(cols: str) -> str:
     d = "CAST(range AS DATE)"
     return f"""(SELECT {d} AS date, CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER) AS date_dim_key,

@@ -80,7 +80,7 @@ def weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str) -> Data
     return weekly_invoice_revenue(invoices)
 
 
-# Reference SQL (DuckDB) for the two reports.
+# Cross-check SQL (DuckDB) for the two reports.
 ORDERS_WEEKLY_REVENUE_SQL = f"""
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
        {calendar_sql.week_of_quarter('d')} AS week_of_quarter, {calendar_sql.is_business('d')} AS business_days_flag,

@@ -4,7 +4,7 @@ The dimension is computed in a *typed* layout (integers, dates). It is stored
 in the *stored* layout of the warehouse table: numbers as unpadded text, the
 day as a midnight TIMESTAMP_NTZ, lower-case names with ``month_year`` and
 ``year_quarter``. The *declared* layout is the same with the upper-case names
-of the original table definition, ``MONTH-YEAR`` and ``YEAR/QUARTER`` included.
+of the table definition, ``MONTH-YEAR`` and ``YEAR/QUARTER`` included.
 
 Tables are Parquet folders addressed by path.
 """

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.holiday_feed import CURRENT_COLUMNS, read_current_holidays
+from daybook.plans import calendar_sql
+from daybook.plans.holiday_feed import CURRENT_COLUMNS, HOLIDAY_FEED_CURRENT_SQL, read_current_holidays
+from daybook.plans.receivables import BUSINESS_CALENDAR_SQL
 from daybook.sources.warehouse import fresh_folder
 from daybook.streaming import jobs
 
@@ -64,3 +66,37 @@ def holiday_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return read_current_holidays(spark, f"{out}/current").select(*CURRENT_COLUMNS)
+
+
+# Cross-check SQL (DuckDB) for the final tables of the streams above, over the whole source tables.
+STREAM_DEDUPE_PAYMENT_EVENTS_SQL = """
+SELECT DISTINCT event_id, invoice_id, event_time, ingest_time, kind, amount, channel FROM payment_events"""
+
+STREAM_PAYMENTS_BY_BUSINESS_DAY_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, CAST(event_time AS DATE) AS event_date, amount FROM payment_events)
+SELECT event_date, count(*) AS n_events, CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS net_amount,
+       {calendar_sql.holiday_label('event_date')} AS holidays, {calendar_sql.is_business('event_date')} AS business_days_flag
+FROM ev GROUP BY event_date"""
+
+STREAM_WEEKLY_PAYMENT_TOTALS_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, CAST(event_time AS DATE) AS d, kind, amount FROM payment_events)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, {calendar_sql.week_of_quarter('d')} AS week_of_quarter,
+       kind, count(*) AS n_events, CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS net_amount
+FROM ev GROUP BY ALL"""
+
+STREAM_ENRICH_INVOICES_CALENDAR_SQL = f"""
+WITH inv AS (SELECT DISTINCT invoice_id, account_id, amount, CAST(issued_at AS DATE) AS d FROM invoices)
+SELECT invoice_id, account_id, amount, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_dim_key,
+       strftime(d, '%Y') || '/Q' || CAST(quarter(d) AS VARCHAR) AS year_quarter, {calendar_sql.week_of_quarter('d')} AS week_of_quarter,
+       {calendar_sql.holiday_label('d')} AS holidays, {calendar_sql.is_business('d')} AS business_days_flag
+FROM inv"""
+
+STREAM_LATE_INVOICE_LOADS_SQL = f"""
+WITH cal AS {BUSINESS_CALENDAR_SQL},
+inv AS (SELECT DISTINCT invoice_id, CAST(loaded_at AS DATE) AS load_date, CAST(issued_at AS DATE) AS issue_date FROM invoices)
+SELECT load_date, count(*) AS n_loaded,
+       count(*) FILTER (WHERE issue_date IS NOT NULL AND l.ord - i.ord > 5) AS n_late
+FROM inv JOIN cal l ON l.d = inv.load_date LEFT JOIN cal i ON i.d = inv.issue_date
+GROUP BY load_date"""
+
+HOLIDAY_FEED_STREAM_SQL = HOLIDAY_FEED_CURRENT_SQL

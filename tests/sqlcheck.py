@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the Parquet tables and compare it with a Spark result."""
+"""Run cross-check SQL with DuckDB over the Parquet tables and compare it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dimension maintenance jobs: reference SQL, idempotence and damage detection."""
+"""Dimension maintenance jobs: cross-check SQL, idempotence and damage detection."""
 
 import datetime as dt
 
@@ -23,7 +23,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_job_matches_check_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"
     assert assert_same(job(spark, tables), tables, sql) > 0
 
@@ -107,6 +107,6 @@ def test_extend_resumes_without_rewriting(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_scd2_merge_matches_reference_sql(spark, data_root, folder):
+def test_scd2_merge_matches_check_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     assert assert_same(mt.dimension_scd2_merge(spark, tables), tables, mt.DIMENSION_SCD2_MERGE_SQL) > 40000
