@@ -120,13 +120,15 @@ def receivables_aging_business_days(spark: SparkSession, tables_dir: str, as_of:
     """Open invoices on ``as_of`` in buckets of business days past due."""
     day = F.lit(as_of).cast("date")
     inv = _invoices(spark, tables_dir, ["issued_at", "paid_on", "due_on", "status", "amount"])
-    inv = distinct_rows(inv, "invoice_id", ["issued_at", "paid_on", "due_on", "status", "amount"])
+    # Copies of an invoice are identical, so the open test can run before the
+    # replay removal and only open invoices are shuffled.
     open_ = inv.where(
         F.col("issued_at").isNotNull()
         & (cal.as_day(F.col("issued_at")) <= day)
         & (F.col("paid_on").isNull() | (F.col("paid_on") > day))
         & (F.upper(F.trim(F.col("status"))) != "VOID")
     )
+    open_ = distinct_rows(open_, "invoice_id", ["due_on", "amount"])
     per_due = open_.groupBy("due_on").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     per_due = per_due.withColumn("__as_of", day)
     per_due = business_days_between(per_due, "due_on", "__as_of", "__p")

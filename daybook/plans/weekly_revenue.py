@@ -76,8 +76,8 @@ def weekly_invoice_revenue(invoices: DataFrame) -> DataFrame:
 
 def weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice count and revenue per week of quarter, split into business and other days."""
-    invoices = distinct_rows(read_table(spark, tables_dir, "invoices"), "invoice_id", ["issued_at", "amount"])
-    return weekly_invoice_revenue(invoices)
+    issued = read_table(spark, tables_dir, "invoices").where(F.col("issued_at").isNotNull())
+    return weekly_invoice_revenue(distinct_rows(issued, "invoice_id", ["issued_at", "amount"]))
 
 
 # Cross-check SQL (DuckDB) for the two reports.
