@@ -49,6 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder (a table written by Spark) rather than a single file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty if it is missing)."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.plans import calendar_sql
 from daybook.plans.holiday_feed import CURRENT_COLUMNS, HOLIDAY_FEED_CURRENT_SQL, read_current_holidays
 from daybook.plans.receivables import BUSINESS_CALENDAR_SQL
-from daybook.sources.warehouse import fresh_folder
+from daybook.sources.warehouse import fresh_folder, is_directory
 from daybook.streaming import jobs
 
 PAYMENT_EVENT_COLUMNS = ["event_id", "invoice_id", "event_time", "ingest_time", "kind", "amount", "channel"]
@@ -25,6 +25,11 @@ def _drain(query) -> None:
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the table ``<tables_dir>/<name>.parquet``: all part files of a
+    table folder, or the single file of that name."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return jobs.stream_source(spark, path)
     return jobs.stream_source(spark, tables_dir, f"{name}.parquet")
 
 

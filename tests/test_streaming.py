@@ -93,3 +93,12 @@ def test_holiday_feed_stream_in_any_order(spark, data_root, scratch):
     assert got == sorted(feedcheck.current(feedcheck.payload_rows(tables)))
     bad = {r.payload_id for r in spark.read.parquet(quarantine_dir).collect()}
     assert bad == {r["payload_id"] for r in feedcheck.payload_rows(tables) if feedcheck.reason(r["value"])}
+
+
+def test_stream_queries_read_folder_tables(spark, data_root, scratch):
+    # A table written by Spark is a folder of part files rather than one file.
+    tables = f"{scratch}/tables"
+    src = spark.read.parquet(f"{data_root}/odd/payment_events.parquet")
+    src.repartition(3).write.parquet(f"{tables}/payment_events.parquet")
+    got = queries.stream_dedupe_payment_events(spark, tables)
+    assert got.count() == src.select("event_id").distinct().count()
