@@ -3,7 +3,7 @@
 Loads of invoices arrive as runs. Each run adds to the weeks its new invoices
 touch, however old those weeks are. The table lives in versioned folders
 ``<root>/<seq>_<run_id>/`` holding the whole ``summary`` and the ``ledger`` of
-invoice ids that run counted. A version is committed once both parts are
+invoices (id, issue time, amount) that run counted. A version is committed once both parts are
 written, and only committed versions are read, so a run that stops half way
 leaves no trace. An invoice already in any committed ledger is never counted
 again, and a run id that is already committed is skipped: rerunning a
@@ -47,9 +47,13 @@ def upsert_weekly_revenue(spark: SparkSession, root: str, invoices: DataFrame, r
         return current_summary(spark, root)
     fresh = distinct_rows(invoices.where(F.col("issued_at").isNotNull()), "invoice_id", ["issued_at", "amount"])
     if versions:
-        ledger = spark.read.parquet(*[f"{v[2]}/ledger" for v in versions])
+        ledger = spark.read.parquet(*[f"{v[2]}/ledger" for v in versions]).select("invoice_id")
         fresh = fresh.join(ledger, "invoice_id", "left_anti")
-    delta = weekly_invoice_revenue(fresh)
+    folder = f"{root}/{(versions[-1][0] + 1) if versions else 1:06d}_{run_id}"
+    # The ledger keeps the counted rows themselves; the run's delta is read
+    # back from it, so the replay removal and anti-join run once.
+    fresh.write.mode("overwrite").parquet(f"{folder}/ledger")
+    delta = weekly_invoice_revenue(spark.read.parquet(f"{folder}/ledger"))
     previous = current_summary(spark, root)
     if previous is None:
         merged = delta
@@ -60,8 +64,6 @@ def upsert_weekly_revenue(spark: SparkSession, root: str, invoices: DataFrame, r
             (F.coalesce("o.n_invoices", F.lit(0)) + F.coalesce("n.n_invoices", F.lit(0))).alias("n_invoices"),
             (F.coalesce("o.revenue", F.lit(0)) + F.coalesce("n.revenue", F.lit(0))).cast("decimal(28,2)").alias("revenue"),
         )
-    folder = f"{root}/{(versions[-1][0] + 1) if versions else 1:06d}_{run_id}"
-    fresh.select("invoice_id").write.mode("overwrite").parquet(f"{folder}/ledger")
     merged.write.mode("overwrite").parquet(f"{folder}/summary")
     return spark.read.parquet(f"{folder}/summary")
 

@@ -57,13 +57,15 @@ def _fit(train: DataFrame, features: list[str]):
 
 def calendar_effect_regression(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Least-squares effect of weekday and holiday on daily invoice counts, no intercept."""
-    days = date_spine(spark, start, end, "day").join(daily_invoice_counts(spark, tables_dir), "day", "left")
+    counts = daily_invoice_counts(spark, tables_dir).cache()
+    days = date_spine(spark, start, end, "day").join(counts, "day", "left")
     days = calendar_features(days.withColumn("y", F.coalesce("y", F.lit(0.0)))).cache()
     features = DOW_FEATURES + ["is_holiday"]
     model = _fit(days, features)
-    counts = days.agg(*[F.sum(f).cast("long").alias(f) for f in features]).first()
-    rows = [(f, float(c), int(counts[f])) for f, c in zip(features, model.coefficients.toArray())]
+    ones = days.agg(*[F.sum(f).cast("long").alias(f) for f in features]).first()
+    rows = [(f, float(c), int(ones[f])) for f, c in zip(features, model.coefficients.toArray())]
     days.unpersist()
+    counts.unpersist()
     return spark.createDataFrame(rows, "feature string, coefficient double, n_days bigint")
 
 
@@ -97,9 +99,12 @@ def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     History runs from 2015-01-01 through the last issue day, with days
     without invoices counted as zero.
     """
-    counts = daily_invoice_counts(spark, tables_dir).where(F.col("day") >= F.lit(SPAN_START).cast("date"))
+    # One row per day: small, and read by several passes of the fit.
+    counts = daily_invoice_counts(spark, tables_dir).where(F.col("day") >= F.lit(SPAN_START).cast("date")).cache()
     last = counts.agg(F.max("day")).first()[0]
     history = date_spine(spark, SPAN_START, last + dt.timedelta(days=1), "day").join(counts, "day", "left")
     history = history.withColumn("y", F.coalesce("y", F.lit(0.0)))
     start, end = next_quarter(last)
-    return forecast_days(spark, history, start, end)
+    forecast = forecast_days(spark, history, start, end)
+    counts.unpersist()
+    return forecast

@@ -154,13 +154,11 @@ def open_invoices_per_day(spark: SparkSession, tables_dir: str, start: str = SPA
     inv = distinct_rows(inv, "invoice_id", ["issued_at", "paid_on"]).select(
         cal.as_day(F.col("issued_at")).alias("issued"), "paid_on"
     )
-    opened = inv.select(F.col("issued").alias("day"), F.lit(1).alias("delta"))
-    closed = inv.where(F.col("paid_on").isNotNull()).select(
-        F.greatest("issued", "paid_on").alias("day"), F.lit(-1).alias("delta")
-    )
+    # One pass: each invoice yields its opening and, when paid, its closing.
+    closes = F.when(F.col("paid_on").isNotNull(), F.struct(F.greatest("issued", "paid_on").alias("day"), F.lit(-1).alias("delta")))
+    events = inv.select(F.inline(F.array(F.struct(F.col("issued").alias("day"), F.lit(1).alias("delta")), closes)))
     deltas = (
-        opened.unionByName(closed)
-        .where(F.col("day") < F.lit(end).cast("date"))
+        events.where(F.col("day").isNotNull() & (F.col("day") < F.lit(end).cast("date")))
         .groupBy(F.greatest(F.col("day"), first).alias("day"))
         .agg(F.sum("delta").alias("delta"))
     )

@@ -175,33 +175,53 @@ def us_holiday_calendar_corrected(spark: SparkSession, tables_dir: str) -> DataF
     return holiday_calendar(spark, tables_dir, hol.CORRECTED, *HOLIDAY_RANGE)
 
 
-def _date_profile(name: str, day, df: DataFrame) -> DataFrame:
+def _date_profiles(df: DataFrame, columns: dict) -> DataFrame:
+    """One pass over ``df`` profiling several day columns; one output row per column."""
     lo, hi = F.lit(DEFAULT_START).cast("date"), F.lit(DEFAULT_END).cast("date")
-    return df.select(day.alias("d")).agg(
-        F.lit(name).alias("column_name"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("d").isNull(), 1)).alias("n_null"),
-        F.count(F.when(F.col("d") < lo, 1)).alias("n_before"),
-        F.count(F.when(F.col("d") >= hi, 1)).alias("n_after"),
-        F.min("d").alias("min_day"),
-        F.max("d").alias("max_day"),
+    aggs = []
+    for i, day in enumerate(columns.values()):
+        aggs += [
+            F.count(F.when(day.isNull(), 1)).alias(f"n_null_{i}"),
+            F.count(F.when(day < lo, 1)).alias(f"n_before_{i}"),
+            F.count(F.when(day >= hi, 1)).alias(f"n_after_{i}"),
+            F.min(day).alias(f"min_day_{i}"),
+            F.max(day).alias(f"max_day_{i}"),
+        ]
+    stats = df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col("n_rows"),
+                F.col(f"n_null_{i}").alias("n_null"),
+                F.col(f"n_before_{i}").alias("n_before"),
+                F.col(f"n_after_{i}").alias("n_after"),
+                F.col(f"min_day_{i}").alias("min_day"),
+                F.col(f"max_day_{i}").alias("max_day"),
+            )
+            for i, name in enumerate(columns)
+        ]
     )
+    return stats.select(F.inline(rows))
 
 
 def fact_dates_outside_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULL, early and late days of the fact date columns against the dimension's range."""
+    """NULL, early and late days of the fact date columns against the dimension's range.
+
+    Each table is read, freed of replays and profiled in a single pass.
+    """
     inv = distinct_rows(read_table(spark, tables_dir, "invoices"), "invoice_id", ["issued_at", "due_on", "paid_on"])
     ev = distinct_rows(read_table(spark, tables_dir, "payment_events"), "event_id", ["event_time"])
-    parts = [
-        _date_profile("invoices.issued_at", cal.as_day(F.col("issued_at")), inv),
-        _date_profile("invoices.due_on", F.col("due_on"), inv),
-        _date_profile("invoices.paid_on", F.col("paid_on"), inv),
-        _date_profile("payment_events.event_time", cal.as_day(F.col("event_time")), ev),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    invoices = _date_profiles(
+        inv,
+        {
+            "invoices.issued_at": cal.as_day(F.col("issued_at")),
+            "invoices.due_on": F.col("due_on"),
+            "invoices.paid_on": F.col("paid_on"),
+        },
+    )
+    events = _date_profiles(ev, {"payment_events.event_time": cal.as_day(F.col("event_time"))})
+    return invoices.unionByName(events)
 
 
 # Cross-check SQL (DuckDB).
