@@ -18,6 +18,7 @@ from daybook.functions import calendar as cal
 from daybook.functions import holidays as hol
 from daybook.plans import calendar_sql
 from daybook.plans.dimension import DEFAULT_END, DEFAULT_START, date_dimension
+from daybook.operators.business_days import with_business_ordinal
 from daybook.plans.invoice_attributes import distinct_rows
 from daybook.sources.warehouse import read_table
 
@@ -307,3 +308,50 @@ FACT_DATES_OUTSIDE_DIMENSION_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+
+def business_day_numbers(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Business-day numbering of every stored day, for month-end and year-end close.
+
+    Per distinct stored day in ``[start, end)``: its as-written business-day
+    flag, its number among the business days of its month and of its year
+    (NULL on other days), the business days of its month and those left in
+    the month after it. Counts run over the calendar, not only stored days.
+    All four ordinal lookups share one broadcast of the cycle table.
+    """
+    d = F.col("d")
+    days = stored_days(spark, tables_dir, start, end).select(
+        d.alias("day"),
+        F.date_sub(F.trunc(d, "month"), 1).alias("__before_month"),
+        F.date_sub(F.trunc(d, "year"), 1).alias("__before_year"),
+        F.last_day(d).alias("__month_end"),
+    )
+    days = with_business_ordinal(days, "day", "__o", flag_out="business_days_flag")
+    days = with_business_ordinal(days, "__before_month", "__om")
+    days = with_business_ordinal(days, "__before_year", "__oy")
+    days = with_business_ordinal(days, "__month_end", "__oe")
+    bd = F.col("business_days_flag")
+    return days.select(
+        "day",
+        "business_days_flag",
+        F.when(bd, F.col("__o") - F.col("__om")).cast("int").alias("business_day_of_month"),
+        (F.col("__oe") - F.col("__om")).cast("int").alias("business_days_in_month"),
+        F.when(bd, F.col("__o") - F.col("__oy")).cast("int").alias("business_day_of_year"),
+        (F.col("__oe") - F.col("__o")).cast("int").alias("business_days_left_in_month"),
+    )
+
+
+BUSINESS_DAY_NUMBERS_SQL = f"""
+WITH cal AS {calendar_sql.business_calendar()},
+days AS (SELECT DISTINCT CAST(date AS DATE) AS d FROM calendar_days
+         WHERE CAST(date AS DATE) >= DATE '{DEFAULT_START}' AND CAST(date AS DATE) < DATE '{DEFAULT_END}'),
+m AS (SELECT date_trunc('month', d) AS mon, sum(CASE WHEN bd THEN 1 ELSE 0 END) AS n FROM cal GROUP BY 1)
+SELECT days.d AS day, c.bd AS business_days_flag,
+       CAST(CASE WHEN c.bd THEN (SELECT count(*) FROM cal x WHERE x.bd AND x.d <= days.d
+                                 AND x.d >= CAST(date_trunc('month', days.d) AS DATE)) END AS INTEGER) AS business_day_of_month,
+       CAST(m.n AS INTEGER) AS business_days_in_month,
+       CAST(CASE WHEN c.bd THEN (SELECT count(*) FROM cal x WHERE x.bd AND x.d <= days.d
+                                 AND x.d >= CAST(date_trunc('year', days.d) AS DATE)) END AS INTEGER) AS business_day_of_year,
+       CAST((SELECT count(*) FROM cal x WHERE x.bd AND x.d > days.d AND x.d <= last_day(days.d)) AS INTEGER)
+         AS business_days_left_in_month
+FROM days JOIN cal c ON c.d = days.d JOIN m ON m.mon = date_trunc('month', days.d)"""

@@ -15,6 +15,7 @@ PAIRS = [
     (rp.us_holiday_calendar, rp.US_HOLIDAY_CALENDAR_SQL),
     (rp.us_holiday_calendar_corrected, rp.US_HOLIDAY_CALENDAR_CORRECTED_SQL),
     (rp.fact_dates_outside_dimension, rp.FACT_DATES_OUTSIDE_DIMENSION_SQL),
+    (rp.business_day_numbers, rp.BUSINESS_DAY_NUMBERS_SQL),
 ]
 
 
