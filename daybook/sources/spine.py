@@ -36,7 +36,8 @@ def date_spine(
 def days_between_columns(df: DataFrame, lo: str, hi: str, name: str = "day") -> DataFrame:
     """One row per day from ``lo`` to ``hi`` (inclusive) for each row of ``df``.
 
-    Used on small driving frames (one row per table or per month), never on
-    fact rows.
+    Used on small driving frames (one row per table, year or month), never on
+    fact rows. A row whose ``lo`` is after its ``hi`` yields no days.
     """
-    return df.select("*", F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name))
+    ordered = df.where(F.col(lo) <= F.col(hi))
+    return ordered.select("*", F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name))

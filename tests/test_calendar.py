@@ -113,3 +113,13 @@ def test_fingerprint_matches_sha256(spark):
     row = spark.range(1).select(cal.fingerprint(F.lit("2000-02-29")).alias("h"), cal.fingerprint(F.lit(None).cast("string")).alias("n")).first()
     assert row.h == hashlib.sha256(b"2000-02-29").hexdigest()
     assert row.n == hashlib.sha256(cal.NULL_MARK.encode()).hexdigest()
+
+
+def test_days_between_columns_ignores_reversed_bounds(spark):
+    from daybook.sources.spine import days_between_columns
+
+    df = spark.createDataFrame(
+        [(dt.date(2024, 1, 30), dt.date(2024, 2, 2)), (dt.date(2024, 3, 2), dt.date(2024, 3, 1))], "lo date, hi date"
+    )
+    days = [r.day for r in days_between_columns(df, "lo", "hi").orderBy("day").collect()]
+    assert days == [dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 2)]
