@@ -46,11 +46,11 @@ def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFr
 
     Columns: ``doc`` (day of cycle, 0 = 2000-01-01), ``is_business`` (0/1),
     ``bd_ord`` (business days of the cycle up to and including ``doc``) and
-    ``code`` = ``2 * bd_ord + is_business``. Lookups read only ``doc`` and
-    ``code``, so all of them scan the same two columns and share one broadcast.
-    The table is written once per session as Parquet under the shared
-    checkpoint folder and read back, which cuts its lineage and lets every
-    lookup in a query share one broadcast; it never grows with the data.
+    ``code`` = ``2 * bd_ord + is_business``. The table is written once per
+    session as Parquet under the shared checkpoint folder and read back, which
+    cuts its lineage; lookups read only ``doc`` and ``code``, so every lookup
+    in a query scans the same two columns and they share one broadcast. It
+    never grows with the data.
     """
     key = (_session_key(spark), rules)
     if key in _cycles:
@@ -76,7 +76,7 @@ def business_cycle(spark: SparkSession, rules: str = AS_WRITTEN) -> tuple[DataFr
     cycle = within.join(F.broadcast(offsets), "year_in_cycle").select(
         "doc", "is_business", bd_ord.alias("bd_ord"), (bd_ord * 2 + F.col("is_business")).alias("code")
     )
-    path = fresh_folder(spark, f"business-cycle-{rules}")
+    path = fresh_folder(spark, f"business-cycle-{rules if isinstance(rules, str) else 'custom'}")
     cycle.write.parquet(path)
     cycle = spark.read.parquet(path)
     total = cycle.agg(F.max("bd_ord")).first()[0]
