@@ -1,7 +1,7 @@
 """Business-day measures of invoices, orders and payments.
 
-A business day is a Monday-Friday day with no as-written holiday label, in
-every year. Counts and steps come from the business-day ordinal of
+A business day is a Monday-Friday day with no holiday label, in every year;
+every job takes ``rules`` (``as_written`` by default, or ``corrected``). Counts and steps come from the business-day ordinal of
 ``daybook.operators.business_days``: a broadcast lookup in a fixed 146,097-row
 table, so fact rows are never shuffled for the calendar and a hot date costs
 nothing extra. Where a report only needs per-day values, the facts are first
@@ -41,7 +41,7 @@ def _money(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast("decimal(28,2)")
 
 
-def days_to_pay_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+def days_to_pay_business(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Business days from issue to payment for each paid invoice (negative when paid before issue)."""
     inv = _invoices(spark, tables_dir, ["issued_at", "paid_on"]).where(
         F.col("issued_at").isNotNull() & F.col("paid_on").isNotNull()
@@ -49,24 +49,24 @@ def days_to_pay_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     inv = distinct_rows(inv, "invoice_id", ["issued_at", "paid_on"]).select(
         "invoice_id", cal.as_day(F.col("issued_at")).alias("issue_date"), "paid_on"
     )
-    return business_days_between(inv, "issue_date", "paid_on", "business_days_to_pay")
+    return business_days_between(inv, "issue_date", "paid_on", "business_days_to_pay", rules)
 
 
-def late_payment_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_payment_business_days(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Business days an invoice was paid after its due day; 0 when on time."""
     inv = _invoices(spark, tables_dir, ["due_on", "paid_on"]).where(
         F.col("due_on").isNotNull() & F.col("paid_on").isNotNull()
     )
     inv = distinct_rows(inv, "invoice_id", ["due_on", "paid_on"])
-    out = business_days_between(inv, "due_on", "paid_on", "__n")
+    out = business_days_between(inv, "due_on", "paid_on", "__n", rules)
     late = F.when(F.col("paid_on") > F.col("due_on"), F.col("__n")).otherwise(0).cast("int")
     return out.select("invoice_id", "due_on", "paid_on", late.alias("business_days_late"), (late > 0).alias("is_late"))
 
 
-def due_date_next_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def due_date_next_business_day(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Each due day rolled forward to the first business day on or after it."""
     inv = distinct_rows(_invoices(spark, tables_dir, ["due_on"]).where(F.col("due_on").isNotNull()), "invoice_id", ["due_on"])
-    out = next_business_day(inv, "due_on", "adjusted_due_on")
+    out = next_business_day(inv, "due_on", "adjusted_due_on", rules)
     return out.select(
         "invoice_id",
         "due_on",
@@ -75,16 +75,18 @@ def due_date_next_business_day(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def add_business_days(spark: SparkSession, tables_dir: str, n: int = BUSINESS_DAYS_AHEAD) -> DataFrame:
+def add_business_days(
+    spark: SparkSession, tables_dir: str, n: int = BUSINESS_DAYS_AHEAD, rules: str = hol.AS_WRITTEN
+) -> DataFrame:
     """The n-th business day strictly after each invoice's issue day."""
     inv = _invoices(spark, tables_dir, ["issued_at"]).where(F.col("issued_at").isNotNull())
     inv = distinct_rows(inv, "invoice_id", ["issued_at"]).select(
         "invoice_id", cal.as_day(F.col("issued_at")).alias("issue_date")
     )
-    return add_business_days_op(inv, "issue_date", n, "due_business_date")
+    return add_business_days_op(inv, "issue_date", n, "due_business_date", rules)
 
 
-def workday_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workday_of_month(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """The issue day's number among its month's business days (NULL on other days),
     and the month's business-day count."""
     inv = _invoices(spark, tables_dir, ["issued_at"]).where(F.col("issued_at").isNotNull())
@@ -94,9 +96,9 @@ def workday_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     inv = inv.withColumns(
         {"__before": F.date_sub(F.trunc("issue_date", "month"), 1), "__eom": F.last_day("issue_date")}
     )
-    inv = with_business_ordinal(inv, "issue_date", "__o", flag_out="__bd")
-    inv = with_business_ordinal(inv, "__before", "__o0")
-    inv = with_business_ordinal(inv, "__eom", "__oe")
+    inv = with_business_ordinal(inv, "issue_date", "__o", rules, flag_out="__bd")
+    inv = with_business_ordinal(inv, "__before", "__o0", rules)
+    inv = with_business_ordinal(inv, "__eom", "__oe", rules)
     return inv.select(
         "invoice_id",
         "issue_date",
@@ -116,7 +118,9 @@ def _aging_bucket(p, due) -> F.Column:
     )
 
 
-def receivables_aging_business_days(spark: SparkSession, tables_dir: str, as_of: str = AGING_AS_OF) -> DataFrame:
+def receivables_aging_business_days(
+    spark: SparkSession, tables_dir: str, as_of: str = AGING_AS_OF, rules: str = hol.AS_WRITTEN
+) -> DataFrame:
     """Open invoices on ``as_of`` in buckets of business days past due."""
     day = F.lit(as_of).cast("date")
     inv = _invoices(spark, tables_dir, ["issued_at", "paid_on", "due_on", "status", "amount"])
@@ -131,7 +135,7 @@ def receivables_aging_business_days(spark: SparkSession, tables_dir: str, as_of:
     open_ = distinct_rows(open_, "invoice_id", ["due_on", "amount"])
     per_due = open_.groupBy("due_on").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     per_due = per_due.withColumn("__as_of", day)
-    per_due = business_days_between(per_due, "due_on", "__as_of", "__p")
+    per_due = business_days_between(per_due, "due_on", "__as_of", "__p", rules)
     p = F.when(F.col("due_on") < day, F.col("__p")).otherwise(0)
     return (
         per_due.withColumn("bucket", _aging_bucket(p, F.col("due_on")))
@@ -140,7 +144,9 @@ def receivables_aging_business_days(spark: SparkSession, tables_dir: str, as_of:
     )
 
 
-def open_invoices_per_day(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+def open_invoices_per_day(
+    spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, rules: str = hol.AS_WRITTEN
+) -> DataFrame:
     """Invoices open at the end of every day of ``[start, end)``, with the day's business flag.
 
     Each invoice adds one on its issue day and removes one on the later of its
@@ -173,16 +179,16 @@ def open_invoices_per_day(spark: SparkSession, tables_dir: str, start: str = SPA
     in_year = Window.partitionBy("__y").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.join(F.broadcast(before), "__y").select(
         "day",
-        hol.is_business_day(F.col("day")).alias("business_days_flag"),
+        hol.is_business_day(F.col("day"), rules).alias("business_days_flag"),
         (F.col("__before") + F.sum("delta").over(in_year)).cast("long").alias("open_invoices"),
     )
 
 
 def month_end_business_day_invoices(
-    spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END
+    spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, rules: str = hol.AS_WRITTEN
 ) -> DataFrame:
     """Each month's last business day and the invoices issued on it."""
-    days = date_spine(spark, start, end, "day").where(hol.is_business_day(F.col("day")))
+    days = date_spine(spark, start, end, "day").where(hol.is_business_day(F.col("day"), rules))
     month_ends = days.groupBy(cal.year(F.col("day")).alias("year"), cal.month(F.col("day")).alias("month")).agg(
         F.max("day").alias("last_business_day")
     )
@@ -202,7 +208,9 @@ def month_end_business_day_invoices(
     )
 
 
-def quarter_to_date_revenue(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+def quarter_to_date_revenue(
+    spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, rules: str = hol.AS_WRITTEN
+) -> DataFrame:
     """Daily invoice revenue with its quarter-to-date total and business-day number in the quarter."""
     inv = _invoices(spark, tables_dir, ["issued_at", "amount"]).where(F.col("issued_at").isNotNull())
     daily = (
@@ -214,7 +222,7 @@ def quarter_to_date_revenue(spark: SparkSession, tables_dir: str, start: str = S
     days = days.withColumns(
         {
             "revenue": _money(F.col("amount")),
-            "__bd": hol.is_business_day(F.col("day")).cast("int"),
+            "__bd": hol.is_business_day(F.col("day"), rules).cast("int"),
             "__qs": F.trunc("day", "quarter"),
         }
     )
@@ -228,7 +236,7 @@ def quarter_to_date_revenue(spark: SparkSession, tables_dir: str, start: str = S
     )
 
 
-def lineitem_ship_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lineitem_ship_business_days(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Business days from order day to ship day for every shipped line.
 
     Each side's day is turned into its business-day ordinal before the join,
@@ -239,12 +247,14 @@ def lineitem_ship_business_days(spark: SparkSession, tables_dir: str) -> DataFra
         orders.select(F.col("o_orderkey").alias("l_orderkey"), cal.as_day(F.col("o_orderdate")).alias("order_date")),
         "order_date",
         "__oo",
+        rules,
     )
     lines = read_table(spark, tables_dir, "lineitem").where(F.col("l_shipdate").isNotNull())
     lines = with_business_ordinal(
         lines.select("l_orderkey", "l_linenumber", cal.as_day(F.col("l_shipdate")).alias("ship_date")),
         "ship_date",
         "__os",
+        rules,
     )
     joined = lines.join(orders, "l_orderkey", "inner")
     return joined.select(
@@ -256,7 +266,7 @@ def lineitem_ship_business_days(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def payments_settlement_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments_settlement_day(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Payment events totalled by settlement day: the first business day on or after the event day."""
     events = read_table(spark, tables_dir, "payment_events").select("event_id", "event_time", "amount")
     daily = (
@@ -264,7 +274,7 @@ def payments_settlement_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(cal.as_day(F.col("event_time")).alias("event_date"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
     )
-    settled = next_business_day(daily, "event_date", "settlement_date")
+    settled = next_business_day(daily, "event_date", "settlement_date", rules)
     return settled.groupBy("settlement_date").agg(
         F.sum("n").cast("long").alias("n_events"), _money(F.sum("amount")).alias("net_amount")
     )

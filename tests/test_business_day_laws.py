@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions import holidays as hol
@@ -21,21 +22,22 @@ def _random_pairs(n, seed=11):
     return pairs
 
 
-def test_counts_agree_with_direct_flags_everywhere(spark):
+@pytest.mark.parametrize("rules", [hol.AS_WRITTEN, hol.CORRECTED])
+def test_counts_agree_with_direct_flags_everywhere(spark, rules):
     df = spark.createDataFrame(_random_pairs(600), "a date, b date").withColumn("id", F.monotonically_increasing_id())
-    counted = bd.business_days_between(df, "a", "b", "n")
+    counted = bd.business_days_between(df, "a", "b", "n", rules)
     # Direct count: flag every day in (a, b] with the holiday CASE itself.
     direct = (
         df.select("id", "a", "b", F.explode(F.sequence(F.date_add("a", 1), "b")).alias("x"))
         .where((F.col("x") > F.col("a")) & (F.col("x") <= F.col("b")))
         .groupBy("id")
-        .agg(F.sum(hol.is_business_day(F.col("x")).cast("int")).alias("m"))
+        .agg(F.sum(hol.is_business_day(F.col("x"), rules).cast("int")).alias("m"))
     )
     joined = counted.join(direct, "id", "left").select("a", "b", "n", F.coalesce("m", F.lit(0)).alias("m"))
     bad = joined.where(F.col("n") != F.col("m")).collect()
     assert bad == []
     # Swapping the ends negates the count.
-    swapped = bd.business_days_between(df, "b", "a", "r").join(counted.select("id", "n"), "id")
+    swapped = bd.business_days_between(df, "b", "a", "r", rules).join(counted.select("id", "n"), "id")
     assert swapped.where(F.col("r") != -F.col("n")).count() == 0
 
 
