@@ -23,17 +23,17 @@ from daybook.sources.warehouse import read_table
 WEEK_KEYS = ["year", "quarter", "week_of_quarter", "business_days_flag"]
 
 
-def week_keys(d) -> dict:
-    """Year, quarter, custom week of quarter and as-written business-day flag of a day."""
+def week_keys(d, rules: str = hol.AS_WRITTEN) -> dict:
+    """Year, quarter, custom week of quarter and business-day flag of a day."""
     return {
         "year": cal.year(d),
         "quarter": cal.quarter(d),
         "week_of_quarter": weeks.week_of_quarter(d),
-        "business_days_flag": hol.is_business_day(d),
+        "business_days_flag": hol.is_business_day(d, rules),
     }
 
 
-def orders_weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Order count and revenue per week of quarter, on business days and on other days.
 
     ``revenue`` sums ``o_totalprice`` ignoring NULLs; it is NULL for a group
@@ -46,13 +46,13 @@ def orders_weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str)
         .agg(F.count(F.lit(1)).alias("n"), F.sum("o_totalprice").alias("revenue"))
     )
     return (
-        daily.withColumns(week_keys(F.col("d")))
+        daily.withColumns(week_keys(F.col("d"), rules))
         .groupBy(*WEEK_KEYS)
         .agg(F.sum("n").alias("n_orders"), F.sum("revenue").alias("revenue"))
     )
 
 
-def weekly_invoice_revenue(invoices: DataFrame) -> DataFrame:
+def weekly_invoice_revenue(invoices: DataFrame, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Invoice count and revenue per week of quarter and business-day flag.
 
     ``invoices`` holds one row per invoice with ``issued_at`` and ``amount``;
@@ -65,7 +65,7 @@ def weekly_invoice_revenue(invoices: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
     )
     return (
-        daily.withColumns(week_keys(F.col("d")))
+        daily.withColumns(week_keys(F.col("d"), rules))
         .groupBy(*WEEK_KEYS)
         .agg(
             F.sum("n").alias("n_invoices"),
@@ -74,10 +74,10 @@ def weekly_invoice_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
-def weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_revenue_by_business_day(spark: SparkSession, tables_dir: str, rules: str = hol.AS_WRITTEN) -> DataFrame:
     """Invoice count and revenue per week of quarter, split into business and other days."""
     issued = read_table(spark, tables_dir, "invoices").where(F.col("issued_at").isNotNull())
-    return weekly_invoice_revenue(distinct_rows(issued, "invoice_id", ["issued_at", "amount"]))
+    return weekly_invoice_revenue(distinct_rows(issued, "invoice_id", ["issued_at", "amount"]), rules)
 
 
 # Cross-check SQL (DuckDB) for the two reports.
