@@ -292,19 +292,16 @@ def extend_dimension_job(
     """Grow the year-partitioned dimension at ``table_path`` by whole years until
     it covers every issue and payment day of ``invoices``.
 
-    The seed year is written first, then all missing years in one job. Each
-    write replaces only the year partitions it produces, and a year is
-    skipped once its partition is committed, so a rerun after a stop resumes
-    where it stopped and never writes a day twice.
+    All missing years, the seed year included, are added in one job that
+    replaces only the year partitions it produces; a year is skipped once its
+    partition is committed, so a rerun after a stop resumes where it stopped
+    and never writes a day twice.
     """
     lo, hi = fact_years(invoices)
     lo = seed_year if lo is None else min(lo, seed_year)
     hi = seed_year if hi is None else max(hi, seed_year)
-    batches = [[seed_year], list(range(lo, hi + 1))]
-    for years in batches:
-        missing = sorted(set(years) - written_years(spark, table_path))
-        if not missing:
-            continue
+    missing = sorted(set(range(lo, hi + 1)) - written_years(spark, table_path))
+    if missing:
         dim = date_dimension(spark, f"{missing[0]:04d}-01-01", f"{missing[-1] + 1:04d}-01-01", as_of=as_of, job_id=job_id)
         (
             dim.where(F.col("year").isin(missing))
