@@ -56,3 +56,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_ordinal_lookups_share_one_broadcast(spark, sf):
+    df = rc.workday_of_month(spark, sf)
+    df.collect()  # runs this DataFrame's own plan, so its final adaptive plan can be read
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan
+    assert final.count("ReusedExchange") == 2  # three lookups, one broadcast
