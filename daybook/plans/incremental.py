@@ -48,7 +48,12 @@ def upsert_weekly_revenue(spark: SparkSession, root: str, invoices: DataFrame, r
     fresh = distinct_rows(invoices.where(F.col("issued_at").isNotNull()), "invoice_id", ["issued_at", "amount"])
     if versions:
         ledger = spark.read.parquet(*[f"{v[2]}/ledger" for v in versions]).select("invoice_id")
-        fresh = fresh.join(ledger, "invoice_id", "left_anti")
+        # Ids of this run that were counted before. Written as a semi-join of
+        # the ledger with the run, so adaptive execution can broadcast the
+        # run's ids when the run is small and scan the ledger without
+        # shuffling it; a large run falls back to a shuffled join.
+        already = ledger.join(fresh.select("invoice_id"), "invoice_id", "left_semi")
+        fresh = fresh.join(already, "invoice_id", "left_anti")
     folder = f"{root}/{(versions[-1][0] + 1) if versions else 1:06d}_{run_id}"
     # The ledger keeps the counted rows themselves; the run's delta is read
     # back from it, so the replay removal and anti-join run once.
