@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     Raises when the session names none: a machine-local folder would be lost
     with its executor.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return root.rstrip("/")
