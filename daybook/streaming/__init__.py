@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders, with checkpoints."""
