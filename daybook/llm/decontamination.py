@@ -73,7 +73,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Da
         first = F.greatest(at - (width - 1), F.lit(0))
         return F.struct(first.alias("first"), at.alias("at"), F.slice("words", first + 1, 2 * width - 1).alias("near"))
 
-    scanned = with_findings(docs, places).select(*KEY, "places", split_words(F.col("text")).alias("words"))
+    scanned = with_findings(keyed(docs), places).select(*KEY, "places", split_words(F.col("text")).alias("words"))
     n_words = F.size(F.array_remove("words", "")).cast("long").alias("n_words")
     scanned = _written(scanned.select(*KEY, n_words, F.transform("places", around).alias("around")), "benchmark-places")
 

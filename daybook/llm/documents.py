@@ -19,9 +19,8 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("doc_hash"))
 
 
-def with_findings(docs: DataFrame, found: DataFrame) -> DataFrame:
+def with_findings(d: DataFrame, found: DataFrame) -> DataFrame:
     """:func:`keyed` documents left-joined with ``found``, one row per key, in which NO_ID stands for a missing id."""
-    d = keyed(docs)
     found = found.withColumnRenamed("doc_id", "found_id").withColumnRenamed("doc_hash", "found_hash")
     same = (F.coalesce(d.doc_id, F.lit(NO_ID)) == found.found_id) & (d.doc_hash == found.found_hash)
     return d.join(found, same, "left").drop("found_id", "found_hash")

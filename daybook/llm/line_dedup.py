@@ -15,7 +15,6 @@ document, and so do rows without one. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -164,20 +163,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int =
         .groupBy("doc_id", "doc_hash")
         .agg(F.collect_set("line").alias("dropped"))
     )
-    return with_findings(docs, drops).mapInArrow(
+    return with_findings(keyed(docs), drops).mapInArrow(
         _cleaned, "doc_id long, doc_hash long, text string, n_lines long, n_dropped long"
     )
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = Texts(batch.column("text"))
-        digests = [hashlib.sha256(texts.raw(i)).hexdigest() for i in range(len(texts))]
-        columns = [batch.column("doc_id"), batch.column("n_lines"), batch.column("n_dropped"), pa.array(digests, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_lines", "n_dropped", "kept_sha256"])
-
-
 def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many were dropped as common, and a digest of what is left."""
     cleaned = drop_common_lines(read_table(spark, tables_dir, "documents"))
-    return cleaned.mapInArrow(_digests, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
