@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from daybook.llm.documents import keyed, with_findings
 from daybook.llm.text import LOWER, SPACE, Texts, batch_slices, byte_sums, ids_of, span_hashes, sum_hashes
@@ -138,13 +139,13 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines.append(len(parts))
             gone = set(drop.as_py() or ())
             kept.append("\n".join(x for i, x in enumerate(parts) if i not in gone) if gone else text.as_py())
-        out = [batch.column("doc_id"), batch.column("doc_hash"), pa.array(kept, pa.string()), pa.array(lines, pa.int64())]
+        out = [batch.column("doc_id"), batch.column("rest"), pa.array(kept, pa.string()), pa.array(lines, pa.int64())]
         out.append(pa.array([len(set(d.as_py() or ())) for d in dropped], pa.int64()))
-        yield pa.RecordBatch.from_arrays(out, names=["doc_id", "doc_hash", "text", "n_lines", "n_dropped"])
+        yield pa.RecordBatch.from_arrays(out, names=["doc_id", "rest", "text", "n_lines", "n_dropped"])
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 4) -> DataFrame:
-    """doc_id, doc_hash, text without common lines, n_lines (before) and n_dropped, for every document.
+    """doc_id, text without common lines, n_lines (before), n_dropped and the other columns as ``rest``, for every document.
 
     The documents enter the index in ``batches`` parts, as they would on
     successive days. A text that loses nothing comes back unchanged, null included.
@@ -163,9 +164,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int =
         .groupBy("doc_id", "doc_hash")
         .agg(F.collect_set("line").alias("dropped"))
     )
-    return with_findings(keyed(docs), drops).mapInArrow(
-        _cleaned, "doc_id long, doc_hash long, text string, n_lines long, n_dropped long"
-    )
+    rows = with_findings(keyed(docs, rest=True), drops)
+    counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
+    return rows.mapInArrow(_cleaned, StructType([rows.schema["doc_id"], rows.schema["rest"], rows.schema["text"], *counts]))
 
 
 def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
