@@ -11,8 +11,10 @@ Groups of nodes under one key can be large, so they aren't paired off. A round
 compares each node only with one pivot of each of its groups and merges what is
 linked. Nodes of one component need no more comparing. Shingles that a node
 shares with no other component count as its own, and soon rule out most of the
-rest. Rounds go on while they find links; then the few pairs still possible are
-compared, so no link is lost.
+rest. Rounds go on while they find links. Then all pairs still possible are
+compared under keys that few nodes are left with. Similar sets share many keys,
+so such a key is nearly always among them; a link could only be missed between
+sets that meet nowhere but in large groups and never with a pivot they resemble.
 
 The order needs a rough count of every shingle over all documents. It is kept in
 a table of fixed size (CELLS counters), whatever the number of documents is.
@@ -43,7 +45,9 @@ SHINGLE = 5
 PERCENT = 80
 CELL_BITS = 22
 BLOCK = 1 << 16
-PIVOT_ROUNDS = 6
+MIN_PIVOT_ROUNDS = 2
+#: Nodes left under a key up to which they are compared pair by pair at the end.
+SMALL_GROUP = 6
 
 
 def shingle_sets(part: pa.RecordBatch, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -87,18 +91,25 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
             more = np.frombuffer(counts.as_buffer(), dtype=np.uint8)
             total[block] = total.get(block, np.zeros(BLOCK, dtype=np.int64)) + more
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["block", "counts"])
+    columns = [pa.array(list(total), pa.int32()), pa.array([_level(x).tobytes() for x in total.values()], pa.binary())]
+    columns.append(pa.array([int(x.sum()) for x in total.values()], pa.int64()))
+    yield pa.RecordBatch.from_arrays(columns, names=["block", "levels", "total"])
+
+
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale that fits a byte."""
+    return np.minimum(6 * np.log2(1 + counts), 255).astype(np.uint8)
 
 
 def rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Each counter's level on a logarithmic scale, and the level from which shingles are frequent."""
     blocks = docs.select("text").mapInArrow(_counted, "block int, counts binary")
-    counts = np.zeros((1 << CELL_BITS) // BLOCK * BLOCK, dtype=np.int64).reshape(-1, BLOCK)
-    for row in blocks.repartition(16, "block").mapInArrow(_summed, "block int, counts binary").collect():
-        counts[row.block] = np.frombuffer(row.counts, dtype=np.int64)
-    usual = counts.mean()
-    level = lambda n: np.floor(6 * np.log2(1 + np.asarray(n, dtype=np.float64)))
-    return np.minimum(level(counts.ravel()), 255).astype(np.uint8), int(level(usual + max(100, 6 * math.sqrt(usual)))) + 1
+    levels, total = np.zeros((1 << CELL_BITS) // BLOCK * BLOCK, dtype=np.uint8).reshape(-1, BLOCK), 0
+    for row in blocks.repartition(16, "block").mapInArrow(_summed, "block int, levels binary, total long").collect():
+        levels[row.block] = np.frombuffer(row.levels, dtype=np.uint8)
+        total += row.total
+    usual = total / levels.size
+    return levels.ravel(), int(_level(np.array([usual + max(100, 6 * math.sqrt(usual))]))[0]) + 1
 
 
 def least_shared(size: int | np.ndarray, percent: int = PERCENT) -> int | np.ndarray:
@@ -237,6 +248,8 @@ class _Search:
 
     def last_round(self) -> int:
         members = self.open_members()
+        small = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= SMALL_GROUP)
+        members = members.join(small, "key", "left_semi")
         met = members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & self._may_link("x", "y"))
         return self.compare(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
@@ -249,7 +262,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     search = _Search(docs, percent)
     number = 0
-    while search.pivot_round(number) and number < PIVOT_ROUNDS:
+    while search.pivot_round(number) or number + 1 < MIN_PIVOT_ROUNDS:
         number += 1
     search.last_round()
     rooted = search.profiles.join(search.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
