@@ -6,7 +6,8 @@ words, hashed only where their position modulo a period lies in a difference
 cover. A difference cover holds, for every shift, two members that far apart.
 So wherever two documents share a window, some anchor inside it is taken in both
 at the same place of the match. Only windows around anchors that several documents
-share are then hashed whole, and the smallest document of each is found.
+share are then hashed whole, and the smallest document of each is found. Exact
+copies of an earlier text need none of this: all their windows are repeated.
 
 Rules: words are separated by ASCII white space and compared as written. A word
 goes when a window over it also starts in a document with a smaller doc_id; the
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.documents import keyed, with_findings
-from daybook.llm.text import Texts, Words, batch_slices, covered, ids_of, ranges, window_hashes, window_starts
+from daybook.llm.documents import KEY, keyed, with_findings
+from daybook.llm.text import NO_ID, Texts, Words, batch_slices, covered, ids_of, ranges, window_hashes, window_starts
 from daybook.sources.warehouse import read_table
 
 WIDTH = 50
@@ -60,7 +61,9 @@ def _anchors(width: int):
                 starts = window_starts(words.first, size)
                 row = np.searchsorted(words.first, starts, side="right") - 1
                 starts = starts[cover[(starts - words.first[row]) % period]]
-                yield _spots(part, words, window_hashes(words.hashes(), starts, size), starts)
+                # An anchor may be shared by mistake, so a shorter hash will do and takes less room.
+                hashes = window_hashes(words.hashes(), starts, size) >> np.uint64(16)
+                yield _spots(part, words, hashes, starts)
 
     return run
 
@@ -98,6 +101,8 @@ def _without_passages(width: int):
                 words = Words(texts)
                 starts = _flat_places(part, words)
                 gone = covered(len(words), starts, starts + width)
+                copies = part.column("copy").fill_null(False).to_numpy(zero_copy_only=False) & (words.counts() >= width)
+                gone |= np.repeat(copies, words.counts())
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 columns = [part.column("doc_id"), part.column("doc_hash"), joined_words(texts, words, ~gone)]
                 columns += [pa.array(words.counts()), pa.array(removed)]
@@ -127,17 +132,27 @@ def _per_document(spots: DataFrame) -> DataFrame:
     return spots.groupBy("doc_id", F.shiftright("place", 32).alias("doc_hash")).agg(F.collect_list("place").alias("places"))
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Keys of documents whose whole text an earlier document has."""
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("h"), F.length("text").alias("n"))
+    first = texts.groupBy("h", "n").agg(F.min("doc_id").alias("first"))
+    later = texts.join(first, ["h", "n"]).where("doc_id > first")
+    return later.select("doc_id", F.col("h").bitwiseAND(0x7FFFFFFF).alias("doc_hash"), F.lit(True).alias("copy")).distinct()
+
+
 def remove_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, doc_hash, the kept words as text, n_words (before) and n_removed, for every document."""
     rows = keyed(docs).withColumn("doc_hash", F.col("doc_hash").bitwiseAND(0x7FFFFFFF))
     anchors = rows.mapInArrow(_anchors(width), SPOTS)
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    near = with_findings(rows, _per_document(anchors.join(shared, "hash", "left_semi")))
+    copies = later_copies(docs)
+    places = _per_document(anchors.join(shared, "hash", "left_semi")).join(copies, KEY, "left_anti")
+    near = with_findings(rows, places)
 
     windows = near.mapInArrow(_windows_around(width), SPOTS)
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("low"))
     later = windows.join(first, "hash").where("doc_id > low")
-    found = with_findings(rows, _per_document(later))
+    found = with_findings(rows, _per_document(later).withColumn("copy", F.lit(False)).unionByName(copies, allowMissingColumns=True))
     return found.mapInArrow(_without_passages(width), "doc_id long, doc_hash long, text string, n_words long, n_removed long")
 
 
