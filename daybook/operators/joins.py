@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The anchor table holds at most one row per quarter of the dimension's range,
-# and Spark dates end in year 9999: never more than 40,000 rows.
-MAX_ANCHOR_ROWS = 40000
-
 
 def update_from(target: DataFrame, source: DataFrame, on: list[str], assignments: dict[str, str]) -> DataFrame:
     """Keyed update: rows of ``target`` with a matching ``source`` key take the
@@ -36,18 +32,12 @@ def update_from(target: DataFrame, source: DataFrame, on: list[str], assignments
 
 
 def attach_quarter_anchor(dim: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Left join on year and quarter; quarters without an anchor get NULL.
-
-    The anchor table is bounded by ``MAX_ANCHOR_ROWS``, so it is broadcast.
-    """
-    return dim.join(F.broadcast(anchors), ["year", "quarter"], "left")
+    """Left join on year and quarter; quarters without an anchor get NULL."""
+    return dim.join(anchors, ["year", "quarter"], "left")
 
 
 def mark_last_weekday(df: DataFrame, keys: DataFrame, key: str = "date_dim_key", label: str = "Memorial Day", out: str = "holidays") -> DataFrame:
-    """Label rows whose key is among ``keys`` and keep every row: a semi-join used as a value.
-
-    ``keys`` is a per-month aggregate (one key per year), so it is broadcast.
-    """
+    """Label rows whose key is among ``keys`` and keep every row: a semi-join used as a value."""
     marked = keys.select(F.col(keys.columns[0]).alias(key)).distinct().withColumn("__hit", F.lit(True))
-    joined = df.join(F.broadcast(marked), key, "left")
+    joined = df.join(marked, key, "left")
     return joined.withColumn(out, F.when(F.col("__hit"), F.lit(label))).drop("__hit")

@@ -99,16 +99,19 @@ def build_date_dimension(
 ) -> DataFrame:
     """Create the dimension table at ``target`` anew and return it.
 
-    Any earlier table there is replaced. The six NOT NULL columns are
-    enforced while writing, and the new rows must pass ``validate_week_lengths``.
+    The new rows are checked before any earlier table there is replaced: the
+    quarters that lie wholly in the range must pass ``validate_week_lengths``.
+    The six NOT NULL columns are enforced while writing.
     """
     dim = conform_to_declared(date_dimension(spark, start, end, rules, as_of, job_id), "typed")
-    dim.write.mode("overwrite").parquet(target)
-    table = spark.read.parquet(target)
-    bad = validate_week_lengths(table).take(1)
+    whole = (F.col("first_day_of_quarter") >= F.lit(str(start)).cast("date")) & (
+        F.col("last_day_of_quarter") < F.lit(str(end)).cast("date")
+    )
+    bad = validate_week_lengths(dim.where(whole)).take(1)
     if bad:
         raise ValueError(f"week-of-quarter validation failed: {bad[0]}")
-    return table
+    dim.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def insert_variant_rows(

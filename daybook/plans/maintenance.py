@@ -26,7 +26,7 @@ from daybook.operators.joins import update_from
 from daybook.operators.windows import distinct_days, week_of_quarter
 from daybook.plans.dimension import DEFAULT_END, DEFAULT_START, date_dimension, dimension_columns, dimension_sql
 from daybook.plans.holiday_feed import CURRENT_FEED_SQL
-from daybook.plans.holiday_feed import holiday_feed_current_rows
+from daybook.plans.holiday_feed import holiday_feed_current_rows, holidays_only
 from daybook.sources.feed import strip_commas
 from daybook.sources.spine import days_between_columns
 from daybook.sources.tables import TYPED_NAMES, add_dim_column, conform_to_declared
@@ -230,11 +230,10 @@ def feed_labels(current: DataFrame, country: str = "US") -> tuple[DataFrame, Dat
 def apply_feed_labels(dim: DataFrame, usable: DataFrame) -> DataFrame:
     """The stored rows with holiday labels taken from the feed where their calendar_date matches.
 
-    Adds ``updated``. The usable feed labels are bounded by the days of the
-    feed's years, so they are broadcast.
+    Adds ``updated``.
     """
     labels = usable.select(F.col("date").alias("calendar_date"), F.col("name").alias("__feed"))
-    joined = dim.join(F.broadcast(labels), "calendar_date", "left")
+    joined = dim.join(labels, "calendar_date", "left")
     return joined.withColumns(
         {
             "holidays": F.when(F.col("__feed").isNotNull(), F.col("__feed")).otherwise(F.col("holidays")),
@@ -248,7 +247,7 @@ def apply_feed_holidays_job(spark: SparkSession, dim: DataFrame, payloads: DataF
 
     Conflicting feed dates are written to ``target``/conflicts and not applied.
     """
-    usable, conflicts = feed_labels(holiday_feed_current_rows(payloads))
+    usable, conflicts = feed_labels(holidays_only(holiday_feed_current_rows(payloads)))
     conflicts.write.mode("overwrite").parquet(f"{target}/conflicts")
     applied = apply_feed_labels(dim, usable)
     applied.drop("updated").write.mode("overwrite").parquet(f"{target}/dimension")

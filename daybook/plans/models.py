@@ -93,16 +93,18 @@ def forecast_days(spark: SparkSession, history: DataFrame, start: dt.date, end:
     )
 
 
-def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_volume_forecast(spark: SparkSession, tables_dir: str, since: str = SPAN_START) -> DataFrame:
     """Daily invoice counts forecast for the quarter after the last issue day.
 
-    History runs from 2015-01-01 through the last issue day, with days
-    without invoices counted as zero.
+    History runs from ``since`` through the last issue day, with days without
+    invoices counted as zero. Without any invoice there is no forecast.
     """
     # One row per day: small, and read by several passes of the fit.
-    counts = daily_invoice_counts(spark, tables_dir).where(F.col("day") >= F.lit(SPAN_START).cast("date")).cache()
+    counts = daily_invoice_counts(spark, tables_dir).where(F.col("day") >= F.lit(since).cast("date")).cache()
     last = counts.agg(F.max("day")).first()[0]
-    history = date_spine(spark, SPAN_START, last + dt.timedelta(days=1), "day").join(counts, "day", "left")
+    if last is None:
+        return spark.createDataFrame([], "day date, day_name string, holidays string, business_days_flag boolean, predicted_invoices double")
+    history = date_spine(spark, since, last + dt.timedelta(days=1), "day").join(counts, "day", "left")
     history = history.withColumn("y", F.coalesce("y", F.lit(0.0)))
     start, end = next_quarter(last)
     forecast = forecast_days(spark, history, start, end)

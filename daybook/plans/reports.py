@@ -2,15 +2,12 @@
 
 Fact rows are first collapsed per calendar day (or per account and day) with
 a map-side-combined aggregation, and the calendar attributes are computed on
-those rows. The star-schema enrichments join the generated dimension, whose
-size is known exactly from its date range before anything runs: it is
-broadcast up to ``BROADCAST_MAX_DAYS`` days and shuffle-joined beyond that.
+those rows. The star-schema enrichments join the generated dimension, a range
+whose size Spark knows, so it chooses the join itself.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +19,6 @@ from daybook.operators.business_days import with_business_ordinal
 from daybook.plans.invoice_attributes import distinct_rows
 from daybook.sources.warehouse import read_table
 
-# A generated dimension of up to a million days (about 2,700 years, some
-# 60 MB) is broadcast; a longer range is joined by shuffling both sides.
-BROADCAST_MAX_DAYS = 1_000_000
-
 HOLIDAY_RANGE = ("2020-01-01", "2025-01-01")
 
 
@@ -34,10 +27,8 @@ def _money(c) -> F.Column:
 
 
 def dimension_for_join(spark: SparkSession, cols: list[str], start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """The generated dimension's ``date`` and ``cols``, hinted for broadcast when its size allows."""
-    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
-    dim = date_dimension(spark, start, end).select("date", *cols)
-    return F.broadcast(dim) if days <= BROADCAST_MAX_DAYS else dim
+    """The generated dimension's ``date`` and ``cols``."""
+    return date_dimension(spark, start, end).select("date", *cols)
 
 
 def enrich_invoices_with_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,18 +23,15 @@ from daybook.functions import weeks
 from daybook.operators.business_days import with_business_ordinal
 from daybook.plans.holiday_feed import (
     current_elements,
-    current_version,
     latest_fetches,
     merge_current_holidays,
     quarantine,
 )
 from daybook.sources.feed import check_payloads
-from daybook.sources.warehouse import remove_own_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HDFS_DEFAULT = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 LATE_AFTER_BUSINESS_DAYS = 5
-KEEP_VERSIONS = 2
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -179,21 +176,15 @@ def holiday_feed(payloads: DataFrame, current_path: str, quarantine_path: str, c
     each country-year into the current table, where only a later fetch can
     replace a country-year. Replays and out-of-order arrivals change nothing.
     The current table is kept as committed version folders (see
-    ``merge_current_holidays``); read it with ``read_current_holidays``. The
-    stream removes the versions it wrote itself once two newer ones exist, so
-    a long-running stream keeps a bounded number of copies.
+    ``merge_current_holidays``); read it with ``read_current_holidays``.
+    Earlier versions stay, as readers may still be scanning them.
     """
     spark = payloads.sparkSession
-    written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = check_payloads(batch)
         quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         merge_current_holidays(spark, current_path, current_elements(latest_fetches(checked)))
-        # Keep the two newest versions; older ones this run wrote are removed.
-        written.append(current_version(spark, current_path)[1])
-        while len(written) > KEEP_VERSIONS:
-            remove_own_folder(spark, written.pop(0))
 
     writer = payloads.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now)
