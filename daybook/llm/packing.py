@@ -68,7 +68,7 @@ class _WordIds:
     def _learn(self, data: np.ndarray, words: Words, some: np.ndarray, hashes: np.ndarray) -> None:
         raw = data.tobytes()
         texts = [raw[words.begin[i] : words.end[i]].decode("utf-8", "replace") for i in some]
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.array([len(x) for x in found], dtype=np.int64)
         begin = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], dtype=np.uint32)])
