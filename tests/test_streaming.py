@@ -89,11 +89,11 @@ def test_holiday_feed_stream_in_any_order(spark, data_root, scratch):
     for batch in ([2], [0], [1]):
         _land(spark, tables, "holiday_payloads", landing, 3, batch)
         _run(jobs.holiday_feed(jobs.stream_source(spark, landing, "holiday_payloads*.parquet"), current, quarantine_dir, ck))
-    # One more run in several micro-batches: it keeps only its two newest versions.
+    # One more run in several micro-batches: earlier versions stay for readers that still scan them.
     _land(spark, tables, "holiday_payloads", landing, 3, [0, 1, 2])
     more = f"{scratch}/current-many"
     _run(jobs.holiday_feed(jobs.stream_source(spark, landing, "holiday_payloads*.parquet", 1), more, f"{scratch}/q2", f"{scratch}/ck2"))
-    assert len([n for n in os.listdir(more) if n.startswith("v=")]) == 2
+    assert len([n for n in os.listdir(more) if n.startswith("v=")]) > 2
     assert _rows(hf.read_current_holidays(spark, more).select(*hf.CURRENT_COLUMNS)) == sorted(
         feedcheck.current(feedcheck.payload_rows(tables))
     )
