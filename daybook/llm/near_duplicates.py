@@ -7,6 +7,10 @@ shingles are indexed one by one. A set that is nearly all frequent shingles
 extends its prefix and indexes combinations of two that follow each other, since
 similar sets are interrupted by too few others to break up every such pair.
 
+Most similar nodes are brought together first at little cost: each has a few least
+shingles under different hashes, and is compared with one node that shares half of
+them. That decides nothing but links, and leaves few keys under which components meet.
+
 Groups of nodes under one key can be large, so they aren't paired off. A round
 compares each node only with one pivot of each of its groups and merges what is
 linked. Nodes of one component need no more comparing. Shingles that a node
@@ -36,7 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
-from daybook.llm.documents import KEY, keyed, with_findings
+from daybook.llm.documents import KEY, keyed, one_text_each
 from daybook.llm.text import LOWER, NO_ID, Texts, Words, batch_slices, mixed, ranges, span_hashes, window_hashes
 from daybook.sources.warehouse import fresh_folder, read_table
 
@@ -46,6 +50,8 @@ PERCENT = 80
 CELL_BITS = 22
 BLOCK = 1 << 16
 MIN_PIVOT_ROUNDS = 2
+#: Odd factors that order the shingles differently, for the first comparisons.
+FACTORS = np.random.default_rng(6).integers(1, 2**62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Nodes left under a key up to which they are compared pair by pair at the end.
 SMALL_GROUP = 6
 
@@ -70,6 +76,11 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mixed(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def least_shingles(shingles: np.ndarray) -> list[int]:
+    """The least shingle under each of a few orders; similar sets have most of them in common."""
+    return [int((shingles * f).min()) >> 1 for f in FACTORS] if len(shingles) else []
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -143,9 +154,13 @@ def _profiles(levels: Broadcast, frequent: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch_slices(batch):
-                found = [(node_of(s), len(s), *prefix_keys(s, levels.value, frequent, percent)[1:]) for s in shingle_sets(part)]
+                found, least = [], []
+                for s in shingle_sets(part):
+                    found.append((node_of(s), len(s), *prefix_keys(s, levels.value, frequent, percent)[1:]))
+                    least.append(least_shingles(s))
                 columns = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_hash"), *columns], names=[*KEY, "node", "size", "singles", "last"])
+                columns.append(pa.array(least, pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_hash"), *columns], names=[*KEY, "node", "size", "singles", "last", "least"])
 
     return run
 
@@ -185,7 +200,7 @@ class _Search:
         self.spark, self.percent = docs.sparkSession, percent
         counted, frequent = rarity(docs)
         levels = self.spark.sparkContext.broadcast(counted)
-        profiles = keyed(docs).mapInArrow(_profiles(levels, frequent, percent), "doc_id long, doc_hash long, node long, size long, singles long, last long")
+        profiles = keyed(docs).mapInArrow(_profiles(levels, frequent, percent), "doc_id long, doc_hash long, node long, size long, singles long, last long, least array<long>")
         self.profiles = self.written(profiles)
         keys = docs.select("text").mapInArrow(_keys(levels, frequent, percent), "key long, node long")
         shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
@@ -194,8 +209,7 @@ class _Search:
         nodes = self.profiles.groupBy("node").agg(F.max("size").alias("size"), F.max("singles").alias("singles"), F.max("last").alias("last"), F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash")).alias("doc"))
         self.nodes = self.written(nodes.join(members, "node", "left_semi").select("node", "size", "singles", "last", "doc.*"))
         self.members = members
-        texts = with_findings(keyed(docs), self.nodes.select(*KEY, "node")).select("node", "text")
-        self.texts = self.written(texts.where("node IS NOT NULL").dropDuplicates(["node"]))
+        self.texts = self.written(one_text_each(docs, self.nodes.select(*KEY, "node")))
         self.links = self.spark.createDataFrame([], "a long, b long")
         self.roots = self.spark.createDataFrame([], "node long, root long")
 
@@ -238,6 +252,14 @@ class _Search:
             self.roots = components(self.links)
         return count
 
+    def first_round(self) -> int:
+        """Compare each node with the one that has most least shingles in common with it, if half are."""
+        least = self.profiles.select("node", F.posexplode("least").alias("order", "least")).distinct()
+        pivots = least.groupBy("order", "least").agg(F.min("node").alias("pivot"))
+        met = least.join(pivots, ["order", "least"]).where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("n"))
+        chosen = met.where(F.col("n") * 2 >= len(FACTORS)).groupBy("node").agg(F.max_by("pivot", "n").alias("pivot"))
+        return self.compare(chosen.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+
     def pivot_round(self, number: int) -> int:
         members = self.open_members()
         pivot = F.min_by(F.struct("node", "root", "size", "last", "own"), F.xxhash64("key", "node", F.lit(number))).alias("p")
@@ -261,6 +283,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id count as the largest; a group of such rows alone has no component_id.
     """
     search = _Search(docs, percent)
+    search.first_round()
     number = 0
     while search.pivot_round(number) or number + 1 < MIN_PIVOT_ROUNDS:
         number += 1
