@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import calendar as cal
+from daybook.functions import holidays as hol
 from daybook.functions import weeks
 
 
@@ -45,7 +46,9 @@ def date_names(df: DataFrame, d: str) -> DataFrame:
 
 
 def day_suffix(df: DataFrame, d: str, rules: str = "as_written", out: str = "day_suffix") -> DataFrame:
-    return df.withColumn(out, cal.day_suffix(_day(d), corrected=(rules == "corrected")))
+    if rules not in hol.RULES:
+        raise ValueError(f"unknown rules {rules!r}")
+    return df.withColumn(out, cal.day_suffix(_day(d), corrected=(rules == hol.CORRECTED)))
 
 
 def day_positions(df: DataFrame, d: str) -> DataFrame:

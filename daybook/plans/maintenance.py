@@ -264,10 +264,10 @@ def apply_feed_holidays_to_dimension(spark: SparkSession, tables_dir: str) -> Da
 
 def fact_years(invoices: DataFrame) -> tuple[int | None, int | None]:
     """Earliest and latest year among non-NULL issue days and payment days."""
-    days = invoices.select(cal.as_day(F.col("issued_at")).alias("d")).unionByName(
-        invoices.select(F.col("paid_on").alias("d"))
-    )
-    row = days.agg(F.min(F.year("d")).alias("lo"), F.max(F.year("d")).alias("hi")).first()
+    issued, paid = F.year("issued_at"), F.year("paid_on")
+    row = invoices.agg(
+        F.least(F.min(issued), F.min(paid)).alias("lo"), F.greatest(F.max(issued), F.max(paid)).alias("hi")
+    ).first()
     return row.lo, row.hi
 
 

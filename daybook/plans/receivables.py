@@ -184,6 +184,12 @@ def open_invoices_per_day(
     )
 
 
+def _issued_within(invoices: DataFrame, start: str, end: str) -> DataFrame:
+    """Invoices issued in ``[start, end)``, as a range that the scan can skip data by."""
+    issued = F.col("issued_at")
+    return invoices.where((issued >= F.lit(start).cast("timestamp_ntz")) & (issued < F.lit(end).cast("timestamp_ntz")))
+
+
 def month_end_business_day_invoices(
     spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, rules: str = hol.AS_WRITTEN
 ) -> DataFrame:
@@ -192,7 +198,10 @@ def month_end_business_day_invoices(
     month_ends = days.groupBy(cal.year(F.col("day")).alias("year"), cal.month(F.col("day")).alias("month")).agg(
         F.max("day").alias("last_business_day")
     )
-    inv = _invoices(spark, tables_dir, ["issued_at", "amount"]).where(F.col("issued_at").isNotNull())
+    # One row per month of the span; only invoices of those days are shuffled.
+    last_days = F.broadcast(month_ends.select("last_business_day"))
+    inv = _issued_within(_invoices(spark, tables_dir, ["issued_at", "amount"]), start, end)
+    inv = inv.join(last_days, cal.as_day(inv.issued_at) == last_days.last_business_day, "left_semi")
     daily = (
         distinct_rows(inv, "invoice_id", ["issued_at", "amount"])
         .groupBy(cal.as_day(F.col("issued_at")).alias("last_business_day"))
@@ -212,7 +221,7 @@ def quarter_to_date_revenue(
     spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END, rules: str = hol.AS_WRITTEN
 ) -> DataFrame:
     """Daily invoice revenue with its quarter-to-date total and business-day number in the quarter."""
-    inv = _invoices(spark, tables_dir, ["issued_at", "amount"]).where(F.col("issued_at").isNotNull())
+    inv = _issued_within(_invoices(spark, tables_dir, ["issued_at", "amount"]), start, end)
     daily = (
         distinct_rows(inv, "invoice_id", ["issued_at", "amount"])
         .groupBy(cal.as_day(F.col("issued_at")).alias("day"))

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 DAYS_PER_PARTITION = 20000
 
 
-def _as_date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+#: The end of a series that runs up to 9999-12-31, the last day a date can hold.
+AFTER_LAST_DAY = "10000-01-01"
+
+
+def _day_number(value: str | dt.date) -> int:
+    if value == AFTER_LAST_DAY:
+        return dt.date.max.toordinal() + 1
+    return (value if isinstance(value, dt.date) else dt.date.fromisoformat(value)).toordinal()
 
 
 def date_spine(
@@ -25,11 +31,11 @@ def date_spine(
     The day count is known from the arguments, so the series comes straight
     from ``spark.range`` split over partitions; no scan or shuffle is needed.
     """
-    first, stop = _as_date(start), _as_date(end)
-    n = max((stop - first).days, 0)
+    first = _day_number(start)
+    n = max(_day_number(end) - first, 0)
     parts = max(1, -(-n // DAYS_PER_PARTITION))
     return spark.range(0, n, 1, parts).select(
-        F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int")).alias(name)
+        F.date_add(F.lit(dt.date.fromordinal(first).isoformat()).cast("date"), F.col("id").cast("int")).alias(name)
     )
 
 
