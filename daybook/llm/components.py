@@ -16,7 +16,15 @@ def _towards_smallest(edges: DataFrame, keep: str) -> DataFrame:
     """Link the neighbours that ``keep`` selects, and nodes themselves, to the smallest of their neighbourhood."""
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     moved = edges.join(least, "a").where(keep).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node or linked to by larger ones."""
+    above = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    below = edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    ends = above.unionByName(below).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 OR (up = 1 AND down = 1)").count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,14 +36,15 @@ def components(links: DataFrame) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.schema("a long, b long").parquet(folder)
 
-    stars, before = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
-        stars = written(_towards_smallest(_towards_smallest(_both_ways(stars), "b > a").transform(_downwards), "true"))
+    stars = written(_downwards(links.where("a != b")))
+    while not _are_stars(stars):
+        stars = written(_towards_smallest(_towards_smallest(_both_ways(stars), "b > a").transform(_turned), "true").transform(_downwards))
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _turned(edges: DataFrame) -> DataFrame:
+    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _downwards(edges: DataFrame) -> DataFrame:
-    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return _turned(edges).distinct()

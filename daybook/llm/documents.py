@@ -61,8 +61,7 @@ def one_text_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The text of each document in ``chosen`` (one row per doc_id and doc_hash), with the other columns of ``chosen``."""
     d = keyed(docs)
     found, same = _found(d, chosen)
-    number = F.row_number().over(Window.partitionBy("found_id", "found_hash").orderBy("found_id"))
-    joined = d.join(found, same).withColumn("number", number).where("number = 1")
+    joined = d.join(found, same).dropDuplicates(["found_id", "found_hash"])
     return joined.select("text", *[c for c in chosen.columns if c not in KEY])
 
 

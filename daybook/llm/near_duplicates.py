@@ -7,18 +7,16 @@ shingles are indexed one by one. A set that is nearly all frequent shingles
 extends its prefix and indexes combinations of two that follow each other, since
 similar sets are interrupted by too few others to break up every such pair.
 
-Most similar nodes are brought together first at little cost: each has a few least
-shingles under different hashes, and is compared with one node that shares half of
-them. That decides nothing but links, and leaves few keys under which components meet.
-
-Groups of nodes under one key can be large, so they aren't paired off. A round
-compares each node only with one pivot of each of its groups and merges what is
-linked. Nodes of one component need no more comparing. Shingles that a node
-shares with no other component count as its own, and soon rule out most of the
-rest. Rounds go on while they find links. Then all pairs still possible are
-compared under keys that few nodes are left with. Similar sets share many keys,
-so such a key is nearly always among them; a link could only be missed between
-sets that meet nowhere but in large groups and never with a pivot they resemble.
+Groups of nodes under one key can be large, so they aren't paired off. At first each
+node is compared only with the pivot that it shares most keys with. That brings most
+similar nodes together and leaves few keys under which components meet. Nodes of one
+component need no more comparing. Shingles that a node shares with no other component
+count as its own, and soon rule out most of the rest. Each later round puts the nodes
+of a group in a new random order and compares each with the first and with the few
+before it. That covers all pairs of a small group, which is then done with; rounds go
+on while they find links. Similar sets share many keys, so a small group is nearly
+always among them; a link could only be missed between sets that meet nowhere but in
+large groups, and neither next to each other nor through a node that both resemble.
 
 The order needs a rough count of every shingle over all documents. It is kept in
 a table of fixed size (CELLS counters), whatever the number of documents is.
@@ -36,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
@@ -49,36 +47,39 @@ SHINGLE = 5
 PERCENT = 80
 CELL_BITS = 22
 BLOCK = 1 << 16
-MIN_PIVOT_ROUNDS = 2
-#: Odd factors that order the shingles differently, for the first comparisons.
-FACTORS = np.random.default_rng(6).integers(1, 2**62, 6, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Nodes left under a key up to which they are compared pair by pair at the end.
+#: Nodes left under a key up to which all their pairs are compared in one round.
 SMALL_GROUP = 6
+#: Nodes of a key that one task puts in order; more are dealt into random parts anew each round.
+GROUP_PART = 4096
+#: Nodes that one task compares with a pivot; more are split over several tasks.
+PIVOT_SHARE = 256
 
 
-def shingle_sets(part: pa.RecordBatch, size: int = SHINGLE) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    texts = Texts(part.column("text"))
+def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of some texts, and where each text's begin."""
+    texts = Texts(column)
     data = LOWER[texts.data]
     words = Words(texts, data=data)
     hashes = span_hashes(data, words.begin, words.end)
     counts = words.counts()
     number = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
     starts = ranges(words.first[:-1], number)
-    shingles = window_hashes(hashes, starts, np.repeat(np.minimum(counts, size), number))
-    edges = np.concatenate([[0], np.cumsum(number)])
-    for row in range(len(texts)):
-        yield np.unique(shingles[edges[row] : edges[row + 1]])
+    return window_hashes(hashes, starts, np.repeat(np.minimum(counts, size), number)), np.concatenate([[0], np.cumsum(number)])
 
 
-def node_of(shingles: np.ndarray) -> int:
-    """One number for a set of shingles."""
-    return int(mixed(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
+def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    shingles, edges = _shingles(column, size)
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        held = np.sort(shingles[begin:end])
+        new = np.ones(len(held), dtype=bool)
+        np.not_equal(held[1:], held[:-1], out=new[1:])
+        yield held[new]
 
 
-def least_shingles(shingles: np.ndarray) -> list[int]:
-    """The least shingle under each of a few orders; similar sets have most of them in common."""
-    return [int((shingles * f).min()) >> 1 for f in FACTORS] if len(shingles) else []
+def nodes_of(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for each set of shingles."""
+    return mixed(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], dtype=np.uint64)).view(np.int64)
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << CELL_BITS, dtype=np.int32)
     for batch in batches:
         for part in batch_slices(batch):
-            total += np.bincount(_cells(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part)])), minlength=len(total)).astype(np.int32)
+            total += np.bincount(_cells(_shingles(part.column("text"), SHINGLE)[0]), minlength=len(total)).astype(np.int32)
     blocks = np.minimum(total, 255).astype(np.uint8).reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(axis=1))
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())], names=["block", "counts"])
@@ -150,47 +151,47 @@ def prefix_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent
     return np.concatenate([shingles[order[:rare]], mixed(often[:-1] * np.uint64(3) + often[1:])]), 0, NO_ID
 
 
+PROFILE = "doc_id long, doc_hash long, node long, size long, singles long, last long, keys array<long>"
+
+
 def _profiles(levels: Broadcast, frequent: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch_slices(batch):
-                found, least = [], []
-                for s in shingle_sets(part):
-                    found.append((node_of(s), len(s), *prefix_keys(s, levels.value, frequent, percent)[1:]))
-                    least.append(least_shingles(s))
-                columns = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
-                columns.append(pa.array(least, pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_hash"), *columns], names=[*KEY, "node", "size", "singles", "last", "least"])
+                sets = list(shingle_sets(part.column("text")))
+                keys, singles, last = zip(*(prefix_keys(s, levels.value, frequent, percent) for s in sets), strict=True)
+                edges = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                columns = [pa.array(x, pa.int64()) for x in (nodes_of(sets), [len(s) for s in sets], singles, last)]
+                columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(keys).view(np.int64))))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_hash"), *columns], names=[*KEY, "node", "size", "singles", "last", "keys"])
 
     return run
 
 
-def _keys(levels: Broadcast, frequent: int, percent: int):
+def _linked(percent: int):
+    """Links (a, b) between each pivot b and the nodes a that follow it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot, base = None, np.zeros(0, np.uint64)
         for batch in batches:
             for part in batch_slices(batch):
-                keys, nodes = [np.zeros(0, np.uint64)], []
-                for s in shingle_sets(part):
-                    keys.append(prefix_keys(s, levels.value, frequent, percent)[0])
-                    nodes.append(node_of(s))
-                node = np.repeat(np.array(nodes, dtype=np.int64), [len(k) for k in keys[1:]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(node)], names=["key", "node"])
+                links = []
+                for a, b, held in zip(part.column("node").to_pylist(), part.column("pivot").to_pylist(), shingle_sets(part.column("text")), strict=True):
+                    if a == b:
+                        pivot, base = b, held
+                        continue
+                    if b != pivot:
+                        raise ValueError(f"the text of pivot {b} is missing")
+                    both = len(np.intersect1d(held, base, assume_unique=True))
+                    if 100 * both >= percent * (len(held) + len(base) - both):
+                        links.append((a, b))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     return run
 
 
-def _linked(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch_slices(batch, "left"):
-                sides = [shingle_sets(part.select([side]).rename_columns(["text"])) for side in ("left", "right")]
-                right = []
-                for a, b in zip(*sides, strict=True):
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    right.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield part.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
-
-    return run
+def _member() -> Column:
+    return F.struct("node", "root", "size", "last", "own")
 
 
 class _Search:
@@ -200,17 +201,17 @@ class _Search:
         self.spark, self.percent = docs.sparkSession, percent
         counted, frequent = rarity(docs)
         levels = self.spark.sparkContext.broadcast(counted)
-        profiles = keyed(docs).mapInArrow(_profiles(levels, frequent, percent), "doc_id long, doc_hash long, node long, size long, singles long, last long, least array<long>")
-        self.profiles = self.written(profiles)
-        keys = docs.select("text").mapInArrow(_keys(levels, frequent, percent), "key long, node long")
-        shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-        members = self.written(keys.join(shared, "key", "left_semi").distinct())
-
-        nodes = self.profiles.groupBy("node").agg(F.max("size").alias("size"), F.max("singles").alias("singles"), F.max("last").alias("last"), F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash")).alias("doc"))
-        self.nodes = self.written(nodes.join(members, "node", "left_semi").select("node", "size", "singles", "last", "doc.*"))
-        self.members = members
+        profiles = keyed(docs).mapInArrow(_profiles(levels, frequent, percent), PROFILE)
+        self.profiles = self.written(profiles.withColumn("row", F.monotonically_increasing_id()))
+        # One row speaks for its node, so a key held twice is held by two nodes.
+        nodes = self.profiles.groupBy("node").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+        copies = self.profiles.join(nodes.where("n > 1"), "node").where("row > first").select("row")
+        first = self.profiles.join(self.written(copies), "row", "left_anti")
+        keys = first.select("node", F.explode("keys").alias("key"))
+        shared = self.written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+        self.members = self.written(keys.join(shared, "key", "left_semi").distinct())
+        self.nodes = self.written(first.join(self.members, "node", "left_semi").select("node", "size", "singles", "last", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash"))
         self.texts = self.written(one_text_each(docs, self.nodes.select(*KEY, "node")))
-        self.links = self.spark.createDataFrame([], "a long, b long")
         self.roots = self.spark.createDataFrame([], "node long, root long")
 
     def written(self, df: DataFrame) -> DataFrame:
@@ -234,46 +235,50 @@ class _Search:
     def open_members(self) -> DataFrame:
         """Members of keys under which several components still meet, with the number of their ``own`` shingles there."""
         rooted = self.members.join(self.roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        left = rooted.join(mixed_keys, "key", "left_semi")
+        mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
+        left = rooted.join(mixed_keys.where("low < high").select("key", "held"), "key")
         shared = left.groupBy("node").agg(F.count("*").alias("shared"))
         own = F.greatest(F.col("singles") - F.col("shared"), F.lit(0)).alias("own")
         nodes = self.nodes.join(shared, "node").select("node", "size", "last", own)
-        return self.written(left.join(nodes, "node").select("key", "node", "root", "size", "last", "own"))
+        return self.written(left.join(nodes, "node").select("key", "held", "node", "root", "size", "last", "own"))
 
     def compare(self, pairs: DataFrame) -> int:
-        """Add the links among pairs (a, b) and merge their components; returns how many were found."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left, right = (self.texts.select(F.col("node").alias(n), F.col("text").alias(side)) for n, side in (("a", "left"), ("b", "right")))
-        found = self.written(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked(self.percent), "a long, b long"))
+        """Add the links among pairs (a, b) and merge their components; returns how many were found.
+
+        Each text travels once for each pivot b that it is compared with, and
+        the pivot's own text once for every share of them.
+        """
+        pairs = self.written(pairs.distinct())
+        shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / PIVOT_SHARE).cast("int").alias("shares"))
+        share = F.pmod(F.xxhash64("a"), F.col("shares")).cast("int").alias("share")
+        others = pairs.join(shares, "b").select(F.col("a").alias("node"), F.col("b").alias("pivot"), share)
+        pivots = shares.select(F.col("b").alias("node"), F.col("b").alias("pivot"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+        wanted = self.written(others.unionByName(pivots))
+        dealt = self.texts.join(wanted, "node").repartition("pivot", "share").sortWithinPartitions("pivot", "share", F.col("node") != F.col("pivot"))
+        found = self.written(dealt.select("node", "pivot", "text").mapInArrow(_linked(self.percent), "a long, b long"))
         count = found.count()
         if count:
-            self.links = self.links.unionByName(found)
-            self.roots = components(self.links)
+            self.roots = components(found.unionByName(self.roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         return count
 
     def first_round(self) -> int:
-        """Compare each node with the one that has most least shingles in common with it, if half are."""
-        least = self.profiles.select("node", F.posexplode("least").alias("order", "least")).distinct()
-        pivots = least.groupBy("order", "least").agg(F.min("node").alias("pivot"))
-        met = least.join(pivots, ["order", "least"]).where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("n"))
-        chosen = met.where(F.col("n") * 2 >= len(FACTORS)).groupBy("node").agg(F.max_by("pivot", "n").alias("pivot"))
-        return self.compare(chosen.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
-
-    def pivot_round(self, number: int) -> int:
+        """Compare each node with the pivot that it shares most keys with."""
         members = self.open_members()
-        pivot = F.min_by(F.struct("node", "root", "size", "last", "own"), F.xxhash64("key", "node", F.lit(number))).alias("p")
-        met = members.alias("m").join(members.groupBy("key").agg(pivot), "key").where("m.node != p.node")
-        found = self.compare(met.where(self._may_link("m", "p")).select(F.col("m.node").alias("a"), F.col("p.node").alias("b")))
-        self.members = self.written(met.select("key", "m.node"))
-        return found
+        pivot = F.min_by(_member(), F.xxhash64("node")).alias("p")
+        met = members.alias("m").join(members.groupBy("key").agg(pivot), "key").where(self._may_link("m", "p"))
+        met = met.groupBy(F.col("m.node").alias("a"), F.col("p.node").alias("b")).agg(F.count("*").alias("n"))
+        return self.compare(met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
-    def last_round(self) -> int:
+    def next_round(self, number: int) -> int:
+        """Compare each node with the first and the nearest of its groups in a random order."""
         members = self.open_members()
-        small = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= SMALL_GROUP)
-        members = members.join(small, "key", "left_semi")
-        met = members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & self._may_link("x", "y"))
-        return self.compare(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+        part = F.pmod(F.xxhash64("node", F.lit(number)), F.ceil(F.col("held") / GROUP_PART))
+        order = Window.partitionBy("key", "part").orderBy(F.xxhash64("key", "node", F.lit(number)), "node")
+        near = F.array(F.first(_member()).over(order), *[F.lag(_member(), i).over(order) for i in range(1, SMALL_GROUP)])
+        met = members.withColumn("part", part).select(_member().alias("m"), near.alias("near")).select("m", F.explode("near").alias("p"))
+        self.members = members.where(F.col("held") > SMALL_GROUP).select("key", "node")
+        pairs = met.where(self._may_link("m", "p"))
+        return self.compare(pairs.select(F.greatest("m.node", "p.node").alias("a"), F.least("m.node", "p.node").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -284,10 +289,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     search = _Search(docs, percent)
     search.first_round()
-    number = 0
-    while search.pivot_round(number) or number + 1 < MIN_PIVOT_ROUNDS:
+    number = 1
+    while search.next_round(number):
         number += 1
-    search.last_round()
     rooted = search.profiles.join(search.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     name = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash")
     first = rooted.where("size > 0").groupBy("root").agg(F.min(name).alias("first"))
