@@ -13,10 +13,13 @@ similar nodes together and leaves few keys under which components meet. Nodes of
 component need no more comparing. Shingles that a node shares with no other component
 count as its own, and soon rule out most of the rest. Each later round puts the nodes
 of a group in a new random order and compares each with the first and with the few
-before it. That covers all pairs of a small group, which is then done with; rounds go
-on while they find links. Similar sets share many keys, so a small group is nearly
-always among them; a link could only be missed between sets that meet nowhere but in
-large groups, and neither next to each other nor through a node that both resemble.
+before it. That covers all pairs of a small group, which is then done with. Such
+rounds go on while they find many links, so that large families become one component.
+
+The last round leaves no pair out: all nodes that still meet under a key without being
+in one component are held against each other. Most pairs are ruled out by a few bits a
+node: each bit says whether an odd number of its shingles fall on it, so two sets
+differ in at least as many shingles as bits. The texts of all other pairs are compared.
 
 The order needs a rough count of every shingle over all documents. It is kept in
 a table of fixed size (CELLS counters), whatever the number of documents is.
@@ -53,6 +56,12 @@ SMALL_GROUP = 6
 GROUP_PART = 4096
 #: Nodes that one task compares with a pivot; more are split over several tasks.
 PIVOT_SHARE = 256
+#: Links found in a random order from which another order is tried before all pairs are.
+MANY_LINKS = 1000
+#: Bits that sum up a node's shingles; a multiple of 64.
+PARITY_BITS = 1024
+#: Nodes of a key that are held against as many others in one task; more are split into blocks that meet two by two.
+PAIR_BLOCK = 1024
 
 
 def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,6 +199,69 @@ def _linked(percent: int):
     return run
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """PARITY_BITS bits for each set, as rows of bytes: whether an odd number of its shingles fall on each."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(PARITY_BITS)).astype(np.int64)
+    counts = np.bincount(row * PARITY_BITS + place, minlength=len(sets) * PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).reshape(len(sets), PARITY_BITS // 8)
+
+
+def _summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch_slices(batch):
+            bits = [x.tobytes() for x in parities(list(shingle_sets(part.column("text"))))]
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(bits, pa.binary())], names=["node", "bits"])
+
+
+def possible_pairs(group: np.ndarray, side: np.ndarray, root: np.ndarray, size: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one group, side by side in the input, that can be similar: of different components and, if the group has two sides, one of each."""
+    new = np.ones(len(group), dtype=bool)
+    new[1:] = group[1:] != group[:-1]
+    begin = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
+    two_sided = np.zeros(len(group), dtype=bool)
+    if len(group):
+        first = np.flatnonzero(new)
+        two_sided = np.repeat(np.maximum.reduceat(side, first) > 0, np.diff(np.append(first, len(group))))
+    found, rows, back = [], np.arange(len(group)), 0
+    while len(rows):
+        back += 1
+        rows = rows[rows - back >= begin[rows]]
+        x = rows[(root[rows] != root[rows - back]) & (~two_sided[rows] | (side[rows] != side[rows - back]))]
+        both = size[x] + size[x - back]
+        most = both - 2 * -(-percent * both // (100 + percent))
+        near = np.abs(size[x] - size[x - back]) <= most
+        x, most = x[near], most[near]
+        x = x[np.bitwise_count(bits[x] ^ bits[x - back]).sum(axis=1, dtype=np.int64) <= most]
+        found.append((x, x - back))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (0, 1))
+
+
+def _paired(percent: int):
+    """Pairs (a, b) that can be similar among rows sorted by group."""
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        group, side, node, root, size = (rows[c].to_numpy() for c in ("group", "side", "node", "root", "size"))
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), dtype=np.uint64).reshape(-1, PARITY_BITS // 64)
+        x, y = possible_pairs(group, side, root, size, bits, percent)
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(node[x], node[y])), pa.array(np.minimum(node[x], node[y]))], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+                group = held["group"].to_numpy()
+                whole = int(np.flatnonzero(group != group[-1])[-1]) + 1 if group[0] != group[-1] else 0
+                if whole:
+                    yield pairs(held.slice(0, whole))
+                    held = held.slice(whole)
+        if held is not None:
+            yield pairs(held)
+
+    return run
+
+
 def _member() -> Column:
     return F.struct("node", "root", "size", "last", "own")
 
@@ -280,6 +352,22 @@ class _Search:
         pairs = met.where(self._may_link("m", "p"))
         return self.compare(pairs.select(F.greatest("m.node", "p.node").alias("a"), F.least("m.node", "p.node").alias("b")))
 
+    def last_round(self) -> int:
+        """Compare all nodes that can still be similar."""
+        members = self.open_members()
+        # Of keys with the same nodes, one is enough.
+        groups = members.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"), F.count("*").alias("held"))
+        groups = groups.groupBy("nodes", "held").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("held") / PAIR_BLOCK).cast("int").alias("blocks"))
+        members = self.written(members.select("key", "node", "root", "size").join(groups, "key"))
+        texts = self.texts.join(members.select("node").distinct(), "node", "left_semi")
+        bits = self.written(texts.select("node", "text").mapInArrow(_summed_up, "node long, bits binary"))
+        own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+        met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
+        met = met.select(group, (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "root", "size").join(bits, "node")
+        dealt = met.select("group", "side", "node", "root", "size", "bits").repartition("group").sortWithinPartitions("group")
+        return self.compare(dealt.mapInArrow(_paired(self.percent), "a long, b long"))
+
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document row: doc_id, doc_hash, n_shingles, component_id and whether it is the one that stands for its group.
@@ -290,8 +378,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     search = _Search(docs, percent)
     search.first_round()
     number = 1
-    while search.next_round(number):
+    while search.next_round(number) >= MANY_LINKS:
         number += 1
+    search.last_round()
     rooted = search.profiles.join(search.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     name = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash")
     first = rooted.where("size > 0").groupBy("root").agg(F.min(name).alias("first"))

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from daybook.llm import near_duplicates as nd
 from daybook.llm.components import components
-from daybook.llm.near_duplicates import near_duplicate_report, near_duplicates
+from daybook.llm.near_duplicates import near_duplicate_report, near_duplicates, parities, possible_pairs
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,6 +71,33 @@ def test_chains_of_copies(documents, seed):
     assert len(groups) == len({(r.doc_id, r.doc_hash) for r in found if r.is_first and r.n_shingles})
 
 
+def test_no_link_depends_on_the_random_order(documents, monkeypatch):
+    """Made-up forms: each answer is given by half of them, and no two are similar but for a few with a word more."""
+    monkeypatch.setattr(nd._Search, "next_round", lambda self, number: 0)
+    monkeypatch.setattr(nd, "PAIR_BLOCK", 20)
+    rng = random.Random(5)
+    answers = [[" ".join(f"q{q}a{a}w{i}" for i in range(6)) for a in range(2)] for q in range(13)]
+    texts = [" ".join(answers[q][n >> (q - 1) & 1 if 0 < q < 12 else 0] for q in range(13)) for n in rng.sample(range(1 << 11), 400)]
+    texts += [f"{t} more{i}" for i, t in enumerate(texts[:20])]
+    found = near_duplicates(documents(texts)).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == plain(list(enumerate(texts)))
+    assert sum(r.component_id != r.doc_id for r in found) == 20
+
+
+def test_possible_pairs_leave_out_no_similar_sets():
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([rng.choice(base, n, replace=False), rng.integers(0, 2**63, 5, dtype=np.uint64)])) for n in rng.integers(250, 400, 120)]
+    group = np.repeat([1, 2, 3], 40)
+    side = np.where(group == 2, rng.integers(0, 2, 120), 0)
+    bits = parities(sets).view(np.uint64)
+    x, y = possible_pairs(group, side, np.arange(120), np.array([len(s) for s in sets]), bits, 80)
+    found = set(zip(x.tolist(), y.tolist(), strict=True))
+    met = {(i, j) for i in range(120) for j in range(i) if group[i] == group[j] and (group[i] != 2 or side[i] != side[j])}
+    similar = {(i, j) for i, j in met if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    assert similar and similar <= found < met
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
 
