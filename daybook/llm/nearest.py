@@ -1,11 +1,10 @@
-"""Approximate nearest neighbours by cosine, with a forest of random-projection trees.
+"""Exact nearest neighbours by cosine.
 
-Each tree splits the space by random hyperplanes through the median of a bounded
-sample (``sample_rows``); every stored vector is then assigned to one leaf of each
-tree. A query walks all trees through one shared priority queue that always opens
-the most promising branch next, until the opened leaves hold ``search_rows``
-vectors. Vectors and queries meet leaf by leaf, in blocks of bounded size, where
-exact cosines rank them. A leaf that holds very many vectors has many blocks.
+Queries are sent to the tasks in blocks of bounded size. Each task holds its share of
+the stored vectors against a block by matrix products, and keeps the best ``k`` of each
+query. Stored vectors are never shuffled, and equal ones are no burden to any one task.
+The work is the number of queries times that of stored vectors: an index that skips
+part of the table loses neighbours when vectors have many independent dimensions.
 
 Rules: vectors that are null, all zero, or hold null or non-finite components
 take no part, nor do those whose length isn't the most common one. Ties go to the
@@ -14,81 +13,23 @@ smaller id. A query gets all candidates when there are fewer than ``k``.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.sources.warehouse import read_table
+from daybook.sources.warehouse import fresh_folder, read_table
 
-TREES = 8
-SAMPLE_ROWS = 20_000
-LEAF_ROWS = 500
-BLOCK_ROWS = 4_000
-SEARCH_ROWS = 40_000
+#: Components of the queries that are sent to the tasks at a time.
+BLOCK_VALUES = 1 << 21
+#: Cosines that a task holds at a time.
+TILE_VALUES = 1 << 22
 NEIGHBOURS = 5
 QUERY_STEP = 50
-
-
-@dataclass
-class Tree:
-    """A complete binary tree: node i has children 2i+1 and 2i+2; leaves follow the inner nodes."""
-
-    normals: np.ndarray
-    cuts: np.ndarray
-
-    def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(vectors), dtype=np.int64)
-        while len(self.cuts) and node.size and node[0] < len(self.cuts):
-            side = np.einsum("ij,ij->i", vectors, self.normals[node]) > self.cuts[node]
-            node = 2 * node + 1 + side
-        return node - len(self.cuts)
-
-
-def grow(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
-    """Split the sample ``depth`` times at the median along the direction between two of its members."""
-    inner = 2**depth - 1
-    tree = Tree(np.zeros((inner, sample.shape[1])), np.zeros(inner))
-    held = {0: np.arange(len(sample))}
-    for node in range(inner):
-        rows = held.pop(node)
-        if len(rows) >= 2:
-            a, b = sample[rng.choice(rows, 2, replace=False)]
-            normal = a - b
-        else:
-            normal = np.zeros(sample.shape[1])
-        if not normal.any():
-            normal = rng.standard_normal(sample.shape[1])
-        normal /= np.linalg.norm(normal)
-        along = sample[rows] @ normal
-        cut = float(np.median(along)) if len(rows) else 0.0
-        tree.normals[node], tree.cuts[node] = normal, cut
-        held[2 * node + 1], held[2 * node + 2] = rows[along <= cut], rows[along > cut]
-    return tree
-
-
-def opened_leaves(query: np.ndarray, forest: list[Tree], sizes: dict[tuple[int, int], int], enough: int) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs in the order of promise, until they hold ``enough`` vectors."""
-    queue = [(-np.inf, t, 0) for t in range(len(forest))]
-    heapq.heapify(queue)
-    found, held = [], 0
-    while queue and held < enough:
-        worst, t, node = heapq.heappop(queue)
-        tree = forest[t]
-        while node < len(tree.cuts):
-            margin = float(tree.normals[node] @ query - tree.cuts[node])
-            near = 2 * node + 1 + (margin > 0)
-            heapq.heappush(queue, (max(worst, abs(margin)), t, 4 * node + 3 - near))
-            node = near
-        leaf = (t, node - len(tree.cuts))
-        if sizes.get(leaf):
-            found.append(leaf)
-            held += sizes[leaf]
-    return found
+FOUND = "query_id long, vec_id long, score double"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -111,85 +52,79 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _assigned(forest: list[Tree]):
+def best_of(ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` ids with the highest scores; an id that stands there again counts once, with its best."""
+    order = np.lexsort([ids, -score])
+    _, first = np.unique(ids[order], return_index=True)
+    order = order[np.sort(first)[:k]]
+    return ids[order], score[order]
+
+
+class Nearest:
+    """The ``k`` nearest of each query among the stored vectors added so far, itself left out."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.lengths = np.sqrt((queries * queries).sum(axis=1))
+        self.directions = unit(queries)
+        self.least = np.full(len(queries), -np.inf)
+        self.ids = [np.zeros(0, dtype=np.int64)] * len(queries)
+        self.scores = [np.zeros(0)] * len(queries)
+
+    def add(self, ids: np.ndarray, stored: np.ndarray) -> None:
+        lengths, directions = np.sqrt((stored * stored).sum(axis=1)), unit(stored).T
+        step = max(1, TILE_VALUES // len(ids))
+        for begin in range(0, len(self.queries), step):
+            rough = self.directions[begin : begin + step] @ directions
+            for i in np.flatnonzero(rough.max(axis=1) >= self.least[begin : begin + step] - 1e-9):
+                self._keep(begin + i, rough[i], ids, stored, lengths)
+
+    def _keep(self, q: int, rough: np.ndarray, ids: np.ndarray, stored: np.ndarray, lengths: np.ndarray) -> None:
+        rough = np.where(ids == self.query_ids[q], -np.inf, rough)
+        wanted = self.k
+        while True:
+            least = np.partition(rough, -wanted)[-wanted] if len(rough) > wanted else -np.inf
+            near = np.flatnonzero((rough >= max(least, self.least[q]) - 1e-9) & (rough > -np.inf))
+            # One sum for each pair in a fixed order gives equal vectors equal cosines.
+            score = (stored[near] * self.queries[q]).sum(axis=1) / (lengths[near] * self.lengths[q])
+            found = best_of(np.append(self.ids[q], ids[near]), np.append(self.scores[q], score), self.k)
+            if len(found[0]) == self.k or least == -np.inf:
+                break
+            wanted *= 4  # ids that repeat took the places of others
+        self.ids[q], self.scores[q] = found
+        if len(found[0]) == self.k:
+            self.least[q] = found[1][-1]
+
+
+def _searched(block: Broadcast, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = Nearest(*block.value, k)
         for batch in batches:
             if batch.num_rows:
-                vectors = unit(matrix(batch.column("embedding")))
-                for t, tree in enumerate(forest):
-                    tree_column = pa.array(np.full(batch.num_rows, t, dtype=np.int32))
-                    leaf_column = pa.array(tree.leaves(vectors).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays([*batch.columns, tree_column, leaf_column], names=["vec_id", "embedding", "tree", "leaf"])
+                best.add(batch.column("vec_id").to_numpy(), matrix(batch.column("embedding")))
+        query = np.repeat(best.query_ids, [len(x) for x in best.ids])
+        columns = [query, np.concatenate(best.ids), np.concatenate(best.scores)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     return run
 
 
-def _opened(forest: list[Tree], sizes: dict[tuple[int, int], int], enough: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                leaves = [opened_leaves(q, forest, sizes, enough) for q in unit(matrix(batch.column("embedding")))]
-                row = np.repeat(np.arange(batch.num_rows), [len(x) for x in leaves])
-                pairs = np.array([p for x in leaves for p in x], dtype=np.int32).reshape(-1, 2)
-                columns = [batch.column(i).take(pa.array(row)) for i in range(2)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["vec_id", "embedding", "tree", "leaf"])
-
-    return run
-
-
-PLACED = "vec_id long, embedding array<double>, tree int, leaf int"
-
-
-def exact_top(queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
-    """(query, id, cosine) of each query's k nearest among the stored vectors, itself left out."""
-    lengths, query_lengths = np.sqrt((stored * stored).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
-    rough = (queries / query_lengths[:, None]) @ (stored / lengths[:, None]).T
-    for q, query_id in enumerate(query_ids):
-        row = np.where(ids == query_id, -np.inf, rough[q])
-        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
-        # One sum for each pair in a fixed order gives equal vectors equal cosines.
-        score = (stored[near] * queries[q]).sum(axis=1) / (lengths[near] * query_lengths[q])
-        for i in np.lexsort([ids[near], -score])[:k]:
-            yield int(query_id), int(ids[near[i]]), float(score[i])
-
-
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, trees: int = TREES, search_rows: int = SEARCH_ROWS, seed: int = 1) -> DataFrame:
-    """query_id, rank (from 1), vec_id and score of the k nearest stored vectors found for each query.
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """query_id, rank (from 1), vec_id and score of the k nearest stored vectors for each query.
 
     Both tables hold vec_id and embedding. A stored vector with the query's own id isn't a candidate.
     """
-    stored, asked = usable(vectors), usable(queries)
-    rows = stored.count()
-    sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    depth = int(np.ceil(np.log2(max(1.0, rows / LEAF_ROWS))))
-    depth = min(depth, int(np.log2(max(1, sample.num_rows // 4))) if sample.num_rows else 0)
-    rng = np.random.default_rng(seed)
-    points = unit(matrix(sample["embedding"])) if sample.num_rows else np.zeros((0, 1))
-    forest = [grow(points, depth, rng) for _ in range(trees if depth else 1)]
-
-    placed = stored.mapInArrow(_assigned(forest), PLACED)
-    # As many counts as the forest has leaves, which the sample's size bounds.
-    sizes = {(r.tree, r.leaf): r["count"] for r in placed.groupBy("tree", "leaf").count().collect()}
-    blocks = F.create_map(*[F.lit(x) for key, n in sizes.items() if n > BLOCK_ROWS for x in (key[0] << 32 | key[1], -(-n // BLOCK_ROWS))] or [F.lit(-1), F.lit(1)])
-    leaf = F.shiftleft(F.col("tree").cast("long"), 32).bitwiseOR(F.col("leaf").cast("long"))
-    count = F.coalesce(F.try_element_at(blocks, leaf), F.lit(1))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
-    opened = asked.repartition(vectors.sparkSession.sparkContext.defaultParallelism).mapInArrow(_opened(forest, sizes, search_rows), PLACED)
-    opened = opened.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
-
-    def ranked(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return _FOUND.empty_table()
-        found = exact_top(matrix(right["embedding"]), right["vec_id"].to_numpy(), matrix(left["embedding"]), left["vec_id"].to_numpy(), k)
-        return pa.table(list(zip(*found, strict=True)) or [[], [], []], schema=_FOUND)
-
-    place = ["tree", "leaf", "block"]
-    found = placed.groupBy(*place).cogroup(opened.groupBy(*place)).applyInArrow(ranked, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    spark, stored, asked = vectors.sparkSession, usable(vectors), usable(queries)
+    values = asked.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    blocks, folder = -(-values // BLOCK_VALUES), fresh_folder(spark, "nearest")
+    spark.createDataFrame([], FOUND).write.parquet(folder)
+    for number in range(blocks):
+        part = asked.where(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)) == number).toArrow()
+        if part.num_rows:
+            block = spark.sparkContext.broadcast((part["vec_id"].to_numpy(), matrix(part["embedding"])))
+            stored.mapInArrow(_searched(block, k), FOUND).write.mode("append").parquet(folder)
+            block.destroy()
+    best = spark.read.schema(FOUND).parquet(folder).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

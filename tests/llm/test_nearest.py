@@ -28,23 +28,28 @@ def test_small_tables_are_searched_whole(spark, sf):
     assert grouped(nn.neighbour_report(spark, sf)) == plain(rows)
 
 
-def test_recall_with_deep_trees(spark, monkeypatch):
+def test_all_neighbours_are_found(spark, monkeypatch):
+    """Also those of vectors beside 45,000 equal ones, and with queries in several blocks."""
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 32))
     m = (centres[rng.integers(0, 40, 12_000)] + rng.standard_normal((12_000, 32))).round(3)
     rows = [(i, v.tolist()) for i, v in enumerate(m)]
-    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    monkeypatch.setattr(nn, "LEAF_ROWS", 100)
-    got = grouped(nn.nearest(df, df.where("vec_id % 50 = 0"), search_rows=12_000))
-    want = plain(rows)
-    assert got.keys() == want.keys()
-    right = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
-    assert right >= 0.9 * 5 * len(want)
+    copies = spark.range(12_001, 102_001, 2).selectExpr("id AS vec_id", f"array({','.join(f'{x}D' for x in m[0] + 0.01)}) AS embedding")
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").unionByName(copies)
+    monkeypatch.setattr(nn, "BLOCK_VALUES", 3_000)
+    got = grouped(nn.nearest(df, df.where("vec_id % 50 = 0")))
+    want = plain([(r.vec_id, r.embedding) for r in df.collect()])
+    assert {q: [i for i, _ in x] for q, x in got.items()} == {q: [i for i, _ in x] for q, x in want.items()}
+
+
+def test_repeated_ids_take_one_place():
+    best = nn.Nearest(np.array([0]), np.array([[1.0, 0.0]]), 2)
+    best.add(np.array([0, 1, 1, 1, 1, 2, 3]), np.array([[1.0, 0.0]] * 5 + [[1.0, 1.0], [0.0, 1.0]]))
+    assert best.ids[0].tolist() == [1, 2]
 
 
 def test_odd_vectors_and_hot_copies(spark, monkeypatch):
-    monkeypatch.setattr(nn, "LEAF_ROWS", 50)
-    monkeypatch.setattr(nn, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(nn, "BLOCK_VALUES", 6)
     rows = [(0, [1.0, 2.0]), (50, None), (100, [0.0, 0.0]), (150, [float("nan"), 1.0]), (200, [None, 1.0]), (250, [float("inf"), 1.0]), (300, [1.0])]
     rows += [(i, [0.3, 0.6]) for i in range(1, 50)] + [(i, [0.3, 0.6]) for i in range(301, 600)] + [(700, [3.0, -1.0])]
     df = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, score string")
