@@ -29,7 +29,8 @@ from daybook.sources.warehouse import fresh_folder, read_table
 
 #: Documents that must hold a line before it counts as boilerplate.
 MIN_DOCS = 10
-FAN_IN = 4
+#: Runs of a level that are merged; fewer than a job's batches, so that later ones needn't count what is already common.
+FAN_IN = 2
 
 LINES = "doc_id long, doc_hash long, line int, key_a long, key_b long"
 _SECOND = np.random.default_rng(7).permutation(256).astype(np.uint8)

@@ -58,3 +58,10 @@ def test_batches_one_by_one_count_like_one(spark, documents):
         runs.add(hashed_lines(documents(texts[i : i + 2], ids=[i, i + 1])))
     assert len(runs.levels) > 1
     assert runs.common().count() == 4
+
+
+def test_later_batches_leave_out_settled_keys(documents, monkeypatch):
+    settled, add = [], LineRuns.add
+    monkeypatch.setattr(LineRuns, "add", lambda self, lines: (settled.append(len(self.settled)), add(self, lines)))
+    assert drop_common_lines(documents(["in all\nalone"] * 40)).where("n_dropped = 2").count() == 40
+    assert settled[0] == 0 and settled[-1] > 0
