@@ -6,8 +6,8 @@ over the word adds up the probabilities of all of them. A text's score for a
 language is the product over all its words.
 
 The piece probabilities are learned by expectation maximisation on a bounded
-sample of labelled rows (``sample_rows`` per fit, chosen by hash). Single bytes
-always count as pieces, so any text has a score in every language.
+sample of different labelled texts (``sample_rows`` per language, chosen by hash).
+Single bytes always count as pieces, so any text has a score in every language.
 
 Rules: texts are compared in lower case. Null texts and texts without a letter
 get ``und`` and score 0, as does everything when no labelled row has a letter.
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -36,7 +36,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_PIECE = 8
 #: Words are scored in stretches of at most so many bytes, which keeps products of probabilities in range.
 MAX_WORD = 32
-SAMPLE_ROWS = 4000
+#: Texts that each language is learned from, at most.
+SAMPLE_ROWS = 1000
 EM_ROUNDS = 3
 #: Words whose scores a Python worker keeps; then it starts afresh.
 CACHED_WORDS = 2_000_000
@@ -174,11 +175,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, vocabulary: str, sample_rows: int = SAMPLE_ROWS, rounds: int = EM_ROUNDS) -> LanguageModel:
-    """Learn from rows of (text, lang). At most ``sample_rows`` rows are used, those with the smallest text hash."""
+    """Learn from rows of (text, lang): of each language, the ``sample_rows`` different texts with the smallest hashes."""
     spark = labelled.sparkSession
     pieces = read_pieces(vocabulary)
-    sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sample = sample.orderBy(F.xxhash64("text"), "lang").limit(sample_rows)
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("number", number).where(F.col("number") <= sample_rows)
+    # Written, so that the join knows how small it is.
+    folder = fresh_folder(spark, "language-texts")
+    chosen.select("lang", "hash").write.parquet(folder)
+    chosen = spark.read.schema("lang string, hash long").parquet(folder)
+    sample = rows.join(chosen, ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"]).select("text", "lang")
     counts = sample.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_word_counts, "lang string, word binary, n long")
     folder = fresh_folder(spark, "language-sample")
     counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).write.parquet(folder)

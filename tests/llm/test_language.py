@@ -66,3 +66,11 @@ def test_long_words_are_scored_in_stretches():
     assert isinstance(texts, Texts)
     assert (words.end - words.begin).tolist() == [32, 32, 6, 1, 1]
     assert words.counts().tolist() == [4, 0, 1]
+
+
+def test_rare_languages_are_learned_despite_copies(documents):
+    texts = [f"the cat and dog {i}" for i in range(60)] + ["the same words"] * 200 + ["der hund und die katze", "le chien et le chat"]
+    model = lg.fit(documents(texts, langs=["en"] * 260 + ["de", "fr"]), VOCABULARY, sample_rows=4)
+    assert model.languages == ["de", "en", "fr"]
+    found = lg.predict(documents(["die katze", "le chat", "the dog"]), model).collect()
+    assert [r.lang_pred for r in sorted(found, key=lambda r: r.doc_id)] == ["de", "fr", "en"]
