@@ -33,9 +33,9 @@ from daybook.sources.warehouse import fresh_folder, read_table
 
 UNKNOWN = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-MAX_PIECE = 8
 #: Words are scored in stretches of at most so many bytes, which keeps products of probabilities in range.
-MAX_WORD = 32
+#: The longest piece of the vocabulary fits.
+MAX_WORD = 33
 #: Texts that each language is learned from, at most.
 SAMPLE_ROWS = 1000
 EM_ROUNDS = 3
@@ -52,7 +52,7 @@ def read_pieces(path: str) -> list[bytes]:
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).lstrip(b" ")
-            if 1 < len(piece) <= MAX_PIECE and not OUTSIDE[list(piece)].any():
+            if len(piece) > 1 and not OUTSIDE[list(piece)].any():
                 pieces[piece] = None
     return list(pieces)
 
@@ -63,7 +63,7 @@ class PieceTable:
     BITS = 20
 
     def __init__(self, pieces: list[bytes]) -> None:
-        self.pieces = pieces
+        self.pieces, self.sizes = pieces, sorted({len(p) for p in pieces})
         data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         end = np.cumsum([len(p) for p in pieces])
         begin = end - [len(p) for p in pieces]
@@ -95,7 +95,7 @@ class Lattice:
 def lattice(data: np.ndarray, begin: np.ndarray, end: np.ndarray, table: PieceTable) -> Lattice:
     sums, lengths = byte_sums(data), end - begin
     found = []
-    for size in range(1, MAX_PIECE + 1):
+    for size in table.sizes:
         counts = np.maximum(lengths - size + 1, 0)
         start, word = ranges(begin, counts), np.repeat(np.arange(len(begin)), counts)
         place, piece = table.find(sum_hashes(sums, start, start + size))

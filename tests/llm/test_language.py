@@ -1,3 +1,4 @@
+import base64
 import itertools
 import os
 
@@ -64,7 +65,7 @@ def test_long_words_are_scored_in_stretches():
 
     texts, words = lg.letters_only(pa.array(["A" * 70 + " b", None, "c"]))
     assert isinstance(texts, Texts)
-    assert (words.end - words.begin).tolist() == [32, 32, 6, 1, 1]
+    assert (words.end - words.begin).tolist() == [33, 33, 4, 1, 1]
     assert words.counts().tolist() == [4, 0, 1]
 
 
@@ -74,3 +75,15 @@ def test_rare_languages_are_learned_despite_copies(documents):
     assert model.languages == ["de", "en", "fr"]
     found = lg.predict(documents(["die katze", "le chat", "the dog"]), model).collect()
     assert [r.lang_pred for r in sorted(found, key=lambda r: r.doc_id)] == ["de", "fr", "en"]
+
+
+def test_every_piece_of_letters_can_be_used():
+    """Also the longest, which still fits a stretch."""
+    with open(VOCABULARY, "rb") as lines:
+        tokens = {base64.b64decode(x.split()[0]).lstrip(b" ") for x in lines}
+    letters = {t for t in tokens if t and not lg.OUTSIDE[list(t)].any()}
+    pieces = lg.read_pieces(VOCABULARY)
+    longest = max(letters, key=len)
+    assert letters <= set(pieces) and 8 < len(longest) <= lg.MAX_WORD
+    found = lg.lattice(np.frombuffer(longest, dtype=np.uint8), np.array([0]), np.array([len(longest)]), lg.PieceTable(pieces))
+    assert pieces.index(longest) in found.piece
