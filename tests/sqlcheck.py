@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("invoices", "payment_events", "holiday_payloads", "calendar_days", "orders", "lineitem", "events")
+TABLES = ("invoices", "invoice_deliveries", "payment_events", "holiday_payloads", "calendar_days", "orders", "lineitem", "events")
 
 
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
