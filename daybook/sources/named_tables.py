@@ -20,14 +20,19 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def text(value: str) -> str:
+    """A string as SQL text."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def create_table(spark: SparkSession, name: str, folder: str, schema: T.StructType | None = None) -> None:
     """Create an empty named table that keeps its files in ``folder``; the dimension's stored layout by default.
 
     The name must be free. Columns declared NOT NULL are checked when rows are appended.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema or dimension_schema())
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {quoted(name)} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {quoted(name)} ({columns}) USING parquet LOCATION {text(folder)}")
 
 
 def append_rows(df: DataFrame, name: str) -> None:
@@ -53,8 +58,7 @@ def point_to(spark: SparkSession, name: str, folder: str, schema: T.StructType)
         return
     for f in schema:
         add_column(spark, name, f.name, f.dataType.simpleString())
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION {text(folder)}")
     spark.catalog.refreshTable(name)
 
 
