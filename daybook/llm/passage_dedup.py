@@ -7,7 +7,8 @@ cover. A difference cover holds, for every shift, two members that far apart.
 So wherever two documents share a window, some anchor inside it is taken in both
 at the same place of the match. Only windows around anchors that several documents
 share are then hashed whole, and the smallest document of each is found. Exact
-copies of an earlier text need none of this: all their windows are repeated.
+copies of an earlier text need none of this: all their windows are repeated, and
+the first copy stands for them where other documents are concerned.
 
 Rules: words are separated by ASCII white space and compared as written. A word
 goes when a window over it also starts in a document with a smaller doc_id; the
@@ -24,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.documents import KEY, keyed, with_findings
+from daybook.llm.documents import keyed, with_findings
 from daybook.llm.text import NO_ID, Texts, Words, batch_slices, covered, ids_of, ranges, window_hashes, window_starts
-from daybook.sources.warehouse import read_table
+from daybook.sources.warehouse import fresh_folder, read_table
 
 WIDTH = 50
 #: Perfect difference sets by period: every remainder is the difference of two members.
@@ -143,10 +144,13 @@ def later_copies(docs: DataFrame) -> DataFrame:
 def remove_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, doc_hash, the kept words as text, n_words (before) and n_removed, for every document."""
     rows = keyed(docs).withColumn("doc_hash", F.col("doc_hash").bitwiseAND(0x7FFFFFFF))
-    anchors = rows.mapInArrow(_anchors(width), SPOTS)
+    folder = fresh_folder(docs.sparkSession, "passage-copies")
+    later_copies(docs).write.parquet(folder)
+    copies = docs.sparkSession.read.schema("doc_id long, doc_hash long, copy boolean").parquet(folder)
+    same = (F.coalesce(rows.doc_id, F.lit(NO_ID)) == copies.doc_id) & (rows.doc_hash == copies.doc_hash)
+    anchors = rows.join(copies, same, "left_anti").mapInArrow(_anchors(width), SPOTS)
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("hash")
-    copies = later_copies(docs)
-    places = _per_document(anchors.join(shared, "hash", "left_semi")).join(copies, KEY, "left_anti")
+    places = _per_document(anchors.join(shared, "hash", "left_semi"))
     near = with_findings(rows, places)
 
     windows = near.mapInArrow(_windows_around(width), SPOTS)
