@@ -39,8 +39,9 @@ MAX_WORD = 33
 #: Texts that each language is learned from, at most.
 SAMPLE_ROWS = 1000
 EM_ROUNDS = 3
+ADDED_BYTES = 40
 #: Words whose scores a Python worker keeps; then it starts afresh.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 300_000
 
 OUTSIDE = np.ones(256, dtype=bool)
 OUTSIDE[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
@@ -142,6 +143,8 @@ class LanguageModel:
     languages: list[str]
     pieces: list[bytes]
     probability: np.ndarray
+    #: Per language, the mean information of a byte of the texts that it was learned from.
+    usual: np.ndarray
 
 
 def letters_only(column: pa.Array) -> tuple[Texts, Words]:
@@ -199,7 +202,27 @@ def fit(labelled: DataFrame, vocabulary: str, sample_rows: int = SAMPLE_ROWS, ro
         for r in used.groupBy("piece", "language").agg(F.sum("used").alias("used")).toLocalIterator():
             total[r.piece, r.language] += r.used
         probability = total / total.sum(axis=0)
-    return LanguageModel(languages, pieces, probability)
+    usual = np.ones(len(languages))
+    for r in words.mapInArrow(_information(pieces, languages, probability), "language int, bits double, bytes double").groupBy("language").agg(F.sum("bits") / F.sum("bytes")).collect():
+        usual[r[0]] = r[1]
+    return LanguageModel(languages, pieces, probability, usual)
+
+
+def _information(pieces: list[bytes], languages: list[str], probability: np.ndarray):
+    """Bits and bytes of all sample words of each language, under that language's own pieces."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, number = PieceTable(pieces), {x: i for i, x in enumerate(languages)}
+        for batch in batches:
+            texts, n = Texts(batch.column("word")), batch.column("n").to_numpy()
+            language = np.array([number[x] for x in batch.column("lang").to_pylist()], dtype=np.int64)
+            alpha = forward(lattice(texts.data, texts.edges[:-1], texts.edges[1:], table), probability)
+            lengths = np.diff(texts.edges)
+            bits = -np.log2(np.maximum(alpha[np.arange(len(n)), lengths, language], 1e-300))
+            columns = [np.arange(len(languages), dtype=np.int32), *(np.bincount(language, n * x, minlength=len(languages)) for x in (bits, lengths))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["language", "bits", "bytes"])
+
+    return step
 
 
 def _expectation(pieces: list[bytes], languages: list[str], probability: np.ndarray):
@@ -249,10 +272,17 @@ class _WordScores:
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of ``docs`` but those named lang_pred and score, which this adds: the likeliest language and its posterior."""
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    """All columns of ``docs`` but those of the names that this adds.
+
+    lang_pred is the likeliest language and score its posterior among all learned ones.
+    surprise tells how well it fits: the information of a byte of the text's words, as a
+    multiple of what is usual in that language. ADDED_BYTES usual bytes are counted in, so
+    that a short text needs more to stand out. It is null where lang_pred is ``und``.
+    """
+    added = ["lang_pred", "score", "surprise"]
+    kept = [c for c in docs.columns if c not in added]
     docs = docs.select(*kept)
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("surprise", DoubleType())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_scores = _WordScores(model)
@@ -260,7 +290,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for part in batch_slices(batch):
                 texts, words = letters_only(part.column("text"))
                 n, k = len(texts), len(model.languages)
-                names, best_score = np.full(n, UNKNOWN, dtype=object), np.zeros(n)
+                names, best_score, surprise = np.full(n, UNKNOWN, dtype=object), np.zeros(n), np.full(n, np.nan)
                 if k and len(words):
                     scores, rows = word_scores.of(texts.data, words), words.rows()
                     total = np.stack([np.bincount(rows, scores[:, j], minlength=n) for j in range(k)], axis=1)
@@ -269,8 +299,11 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     lettered = has_letter(texts, words)
                     names[lettered] = np.array(model.languages, dtype=object)[best[lettered]]
                     best_score[lettered] = share[lettered]
-                columns = [*part.columns, pa.array(names, pa.string()), pa.array(best_score)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, "lang_pred", "score"])
+                    size = np.bincount(rows, words.end - words.begin, minlength=n)
+                    usual_bytes = -total[np.arange(n), best] / np.log(2) / model.usual[best]
+                    surprise[lettered] = ((usual_bytes + ADDED_BYTES) / (size + ADDED_BYTES))[lettered]
+                columns = [*part.columns, pa.array(names, pa.string()), pa.array(best_score), pa.array(surprise, from_pandas=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
     return docs.mapInArrow(label, schema)
 

@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline as cp
 
 
@@ -29,3 +31,14 @@ def test_odd_rows_and_clashing_columns(spark, documents, tables_of):
 def test_run_on_an_empty_table(spark, documents, tables_of):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert cp.run(spark, tables_of(documents=documents([]), benchmark=benchmark)).count() == 0
+
+
+def test_texts_that_no_language_fits_are_dropped(spark, sf):
+    """Made-up additions: Finnish, which no stored document is written in, and random letters."""
+    docs, rng = spark.read.parquet(f"{sf}/documents.parquet"), random.Random(3)
+    finnish = "vanha mies istui pihalla ja katseli kuinka lapset leikkivat lumessa koko iltapäivän ajan eikä kukaan heistä halunnut lähteä kotiin"
+    letters = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(300))
+    added = spark.createDataFrame([(-1, finnish, None, "made", 0), (-2, letters, None, "made", 0)], docs.schema)
+    kept = cp.STAGES[0][1](spark, docs.unionByName(added), sf)
+    lettered = {r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")}
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == lettered
