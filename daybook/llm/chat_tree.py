@@ -7,8 +7,8 @@ the loss, the position id of the first, and the intervals of the stream, written
 earlier, that these tokens attend to besides themselves. Each shard of the sorted
 order has a stream of its own, so a popular opening turn is spread over shards.
 
-Template: ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and texts,
-also those of other common templates, get a backslash behind their first
+Markup: ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and texts,
+also those of other common layouts, get a backslash behind their first
 character, one more if there are some already; reading back removes it.
 
 Rules: turns are ordered by number, then role and text. Null roles and texts
@@ -164,7 +164,7 @@ _CONVERSATION = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct
 
 
 def read_conversations(formatted: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The conversations in formatted rows: their turns, the text that counts for the loss and the template's length."""
+    """The conversations in formatted rows: their turns, the text that counts for the loss and the formatted length."""
     ordered = formatted.repartition("shard").sortWithinPartitions("shard", "number")
     return ordered.mapInArrow(
         _read(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)),
