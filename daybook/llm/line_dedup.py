@@ -133,16 +133,16 @@ class LineRuns:
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, dropped = batch.column("text"), batch.column("dropped")
-        kept, lines = [], []
-        for text, drop in zip(texts, dropped, strict=True):
-            parts = (text.as_py() or "").split("\n")
-            lines.append(len(parts))
-            gone = set(drop.as_py() or ())
-            kept.append("\n".join(x for i, x in enumerate(parts) if i not in gone) if gone else text.as_py())
-        out = [batch.column("doc_id"), batch.column("rest"), pa.array(kept, pa.string()), pa.array(lines, pa.int64())]
-        out.append(pa.array([len(set(d.as_py() or ())) for d in dropped], pa.int64()))
-        yield pa.RecordBatch.from_arrays(out, names=["doc_id", "rest", "text", "n_lines", "n_dropped"])
+        for part in batch_slices(batch):
+            kept, lines, gone = [], [], []
+            for text, drop in zip(part.column("text"), part.column("dropped"), strict=True):
+                text, dropped = text.as_py(), set(drop.as_py() or ())
+                split = (text or "").split("\n")
+                kept.append("\n".join(x for i, x in enumerate(split) if i not in dropped) if dropped else text)
+                lines.append(len(split))
+                gone.append(len(dropped))
+            out = [part.column("doc_id"), part.column("rest"), pa.array(kept, pa.string()), pa.array(lines, pa.int64()), pa.array(gone, pa.int64())]
+            yield pa.RecordBatch.from_arrays(out, names=["doc_id", "rest", "text", "n_lines", "n_dropped"])
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = 4) -> DataFrame:

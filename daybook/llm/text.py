@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes that are turned into arrays at a time; a longer text is taken alone.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_000_000
 
 #: Sorts after every stored id: rows without a doc_id come last.
 NO_ID = 2**63 - 1
