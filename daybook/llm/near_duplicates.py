@@ -7,19 +7,17 @@ shingles are indexed one by one. A set that is nearly all frequent shingles
 extends its prefix and indexes combinations of two that follow each other, since
 similar sets are interrupted by too few others to break up every such pair.
 
-Groups of nodes under one key can be large, so they aren't paired off. At first each
-node is compared only with the pivot that it shares most keys with. That brings most
-similar nodes together and leaves few keys under which components meet. Nodes of one
-component need no more comparing. Shingles that a node shares with no other component
-count as its own, and soon rule out most of the rest. Each later round puts the nodes
-of a group in a new random order and compares each with the first and with the few
-before it. That covers all pairs of a small group, which is then done with. Such
-rounds go on while they find many links, so that large families become one component.
-
-The last round leaves no pair out: all nodes that still meet under a key without being
-in one component are held against each other. Most pairs are ruled out by a few bits a
-node: each bit says whether an odd number of its shingles fall on it, so two sets
-differ in at least as many shingles as bits. The texts of all other pairs are compared.
+Groups of nodes under one key can be large, so they aren't paired off. A few bits sum up
+each node: each bit says whether an odd number of its shingles fall on it, so two sets
+differ in at least as many shingles as bits. Texts are compared only where sizes and bits
+allow a link. Nodes that are linked join a component, and nodes of one component need no
+more comparing. At first each node is dealt to two of its groups: the largest, and the first
+in an order that changes with each round. There it is held against all nodes before it in one
+fixed order, by their bits alone, and its text is compared with that of the nearest. So each
+member of a large family is linked to an earlier one, and the family becomes one component
+at little cost. This goes on while it links many.
+The last round leaves no pair out: all nodes that still meet under any key are held against
+each other, and all pairs that the bits allow are compared.
 
 The order needs a rough count of every shingle over all documents. It is kept in
 a table of fixed size (CELLS counters), whatever the number of documents is.
@@ -50,14 +48,12 @@ SHINGLE = 5
 PERCENT = 80
 CELL_BITS = 22
 BLOCK = 1 << 16
-#: Nodes left under a key up to which all their pairs are compared in one round.
-SMALL_GROUP = 6
-#: Nodes of a key that one task puts in order; more are dealt into random parts anew each round.
-GROUP_PART = 4096
+#: Texts that a task sums up at a time.
+PROFILES_AT_ONCE = 1024
 #: Nodes that one task compares with a pivot; more are split over several tasks.
 PIVOT_SHARE = 256
-#: Links found in a random order from which another order is tried before all pairs are.
-MANY_LINKS = 1000
+#: Share of the compared nodes that must be linked for another round before all possible pairs are compared.
+MANY_LINKS = 1 / 4
 #: Bits that sum up a node's shingles; a multiple of 64.
 PARITY_BITS = 1024
 #: Nodes of a key that are held against as many others in one task; more are split into blocks that meet two by two.
@@ -138,41 +134,41 @@ def least_shared(size: int | np.ndarray, percent: int = PERCENT) -> int | np.nda
     return -(-percent * size // 100)
 
 
-def prefix_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent: int = PERCENT) -> tuple[np.ndarray, int, int]:
-    """The keys under which a set meets every set similar to it but not equal.
-
-    Also how many there are and the place of the last in the order of all
-    shingles; when combinations are among the keys, 0 and the end of the order.
-    """
+def prefix_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent: int = PERCENT) -> np.ndarray:
+    """The keys under which a set meets every set similar to it but not equal."""
     size = len(shingles)
     if size * 100 < percent * (size + 1):
-        return shingles[:0], 0, NO_ID  # too small for a similar set of another size
+        return shingles[:0]  # too small for a similar set of another size
     level = levels[_cells(shingles)]
     order = np.argsort(level, kind="stable")
     rare = int((level < frequent).sum())
     prefix = size - int(least_shared(size, percent)) + 1
     if rare >= prefix:
-        last = order[prefix - 1]
-        return shingles[order[:prefix]], prefix, int(level[last]) << 55 | int(shingles[last]) >> 9
+        return shingles[order[:prefix]]
     # At most this many shingles of either set stand between those that both have.
     others = size * (100 - percent) // percent + 1
     often = shingles[order[rare : rare + 2 * others + 2]]
-    return np.concatenate([shingles[order[:rare]], mixed(often[:-1] * np.uint64(3) + often[1:])]), 0, NO_ID
+    return np.concatenate([shingles[order[:rare]], mixed(often[:-1] * np.uint64(3) + often[1:])])
+
 
+PROFILE = "doc_id long, doc_hash long, node long, size long, bits array<long>, keys array<long>"
 
-PROFILE = "doc_id long, doc_hash long, node long, size long, singles long, last long, keys array<long>"
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    edges = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)))
 
 
 def _profiles(levels: Broadcast, frequent: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch_slices(batch):
-                sets = list(shingle_sets(part.column("text")))
-                keys, singles, last = zip(*(prefix_keys(s, levels.value, frequent, percent) for s in sets), strict=True)
-                edges = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                columns = [pa.array(x, pa.int64()) for x in (nodes_of(sets), [len(s) for s in sets], singles, last)]
-                columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(keys).view(np.int64))))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_hash"), *columns], names=[*KEY, "node", "size", "singles", "last", "keys"])
+                for begin in range(0, part.num_rows, PROFILES_AT_ONCE):
+                    some = part.slice(begin, PROFILES_AT_ONCE)
+                    sets = list(shingle_sets(some.column("text")))
+                    keys = [prefix_keys(s, levels.value, frequent, percent) for s in sets]
+                    columns = [pa.array(nodes_of(sets)), pa.array([len(s) for s in sets], pa.int64()), _lists(list(parities(sets))), _lists(keys)]
+                    yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("doc_hash"), *columns], names=[*KEY, "node", "size", "bits", "keys"])
 
     return run
 
@@ -200,30 +196,32 @@ def _linked(percent: int):
 
 
 def parities(sets: list[np.ndarray]) -> np.ndarray:
-    """PARITY_BITS bits for each set, as rows of bytes: whether an odd number of its shingles fall on each."""
+    """PARITY_BITS bits for each set, as a row of 64-bit numbers: whether an odd number of its shingles fall on each."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     place = (np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(PARITY_BITS)).astype(np.int64)
     counts = np.bincount(row * PARITY_BITS + place, minlength=len(sets) * PARITY_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).reshape(len(sets), PARITY_BITS // 8)
-
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64).reshape(len(sets), PARITY_BITS // 64)
 
-def _summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in batch_slices(batch):
-            bits = [x.tobytes() for x in parities(list(shingle_sets(part.column("text"))))]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(bits, pa.binary())], names=["node", "bits"])
 
+def possible_pairs(
+    group: np.ndarray, side: np.ndarray, root: np.ndarray, size: np.ndarray, bits: np.ndarray, percent: int, nearest: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one group that can be similar, and by how many bits they differ.
 
-def possible_pairs(group: np.ndarray, side: np.ndarray, root: np.ndarray, size: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of one group, side by side in the input, that can be similar: of different components and, if the group has two sides, one of each."""
-    new = np.ones(len(group), dtype=bool)
+    Groups lie side by side in the input. Pairs are of different components and, if the
+    group has two sides, one of each. With ``nearest``, each row comes only with the nearest
+    of those before it.
+    """
+    n = len(group)
+    new = np.ones(n, dtype=bool)
     new[1:] = group[1:] != group[:-1]
-    begin = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
-    two_sided = np.zeros(len(group), dtype=bool)
-    if len(group):
+    begin = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    two_sided = np.zeros(n, dtype=bool)
+    if n:
         first = np.flatnonzero(new)
-        two_sided = np.repeat(np.maximum.reduceat(side, first) > 0, np.diff(np.append(first, len(group))))
-    found, rows, back = [], np.arange(len(group)), 0
+        two_sided = np.repeat(np.maximum.reduceat(side, first) > 0, np.diff(np.append(first, n)))
+    found, rows, back = [], np.arange(n), 0
+    partner, least = np.full(n, -1), np.full(n, PARITY_BITS + 1)
     while len(rows):
         back += 1
         rows = rows[rows - back >= begin[rows]]
@@ -232,19 +230,30 @@ def possible_pairs(group: np.ndarray, side: np.ndarray, root: np.ndarray, size:
         most = both - 2 * -(-percent * both // (100 + percent))
         near = np.abs(size[x] - size[x - back]) <= most
         x, most = x[near], most[near]
-        x = x[np.bitwise_count(bits[x] ^ bits[x - back]).sum(axis=1, dtype=np.int64) <= most]
-        found.append((x, x - back))
-    return tuple(np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in (0, 1))
-
-
-def _paired(percent: int):
+        apart = np.bitwise_count(bits[x] ^ bits[x - back]).sum(axis=1, dtype=np.int64)
+        x, apart = x[apart <= most], apart[apart <= most]
+        if nearest:
+            closer = apart < least[x]
+            x = x[closer]
+            partner[x], least[x] = x - back, apart[closer]
+        else:
+            found.append((x, x - back, apart))
+    if nearest:
+        x = np.flatnonzero(partner >= 0)
+        return x, partner[x], least[x]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)]) for i in range(3))
+
+
+def _paired(percent: int, nearest: bool):
     """Pairs (a, b) that can be similar among rows sorted by group."""
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         group, side, node, root, size = (rows[c].to_numpy() for c in ("group", "side", "node", "root", "size"))
-        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), dtype=np.uint64).reshape(-1, PARITY_BITS // 64)
-        x, y = possible_pairs(group, side, root, size, bits, percent)
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(node[x], node[y])), pa.array(np.minimum(node[x], node[y]))], names=["a", "b"])
+        bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_BITS // 64)
+        x, y, apart = possible_pairs(group, side, root, size, bits, percent, nearest)
+        a, b = (node[x], node[y]) if nearest else (np.maximum(node[x], node[y]), np.minimum(node[x], node[y]))
+        different = np.unique(np.stack([a, b, apart]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in different], names=["a", "b", "apart"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -262,10 +271,6 @@ def _paired(percent: int):
     return run
 
 
-def _member() -> Column:
-    return F.struct("node", "root", "size", "last", "own")
-
-
 class _Search:
     """The tables of one search for links between nodes, each written once and read again."""
 
@@ -282,8 +287,8 @@ class _Search:
         keys = first.select("node", F.explode("keys").alias("key"))
         shared = self.written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
         self.members = self.written(keys.join(shared, "key", "left_semi").distinct())
-        self.nodes = self.written(first.join(self.members, "node", "left_semi").select("node", "size", "singles", "last", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash"))
-        self.texts = self.written(one_text_each(docs, self.nodes.select(*KEY, "node")))
+        self.nodes = self.written(first.join(self.members, "node", "left_semi").select("node", "size", "bits", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "doc_hash"))
+        self.docs = docs
         self.roots = self.spark.createDataFrame([], "node long, root long")
 
     def written(self, df: DataFrame) -> DataFrame:
@@ -291,28 +296,12 @@ class _Search:
         df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def _may_link(self, x: str, y: str) -> Column:
-        """Whether two members of different components can still be similar, by their sizes and own shingles.
-
-        The other set can hold a shingle that its keys lack only beyond its last
-        key, so own shingles count against the set whose keys end first.
-        """
-        size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
-        least = F.ceil((size_x + size_y) * self.percent / (100 + self.percent))
-        near = (size_x * 100 >= size_y * self.percent) & (size_y * 100 >= size_x * self.percent)
-        last_x, last_y = F.col(f"{x}.last"), F.col(f"{y}.last")
-        fits = ((last_x > last_y) | (F.col(f"{x}.own") <= size_x - least)) & ((last_y > last_x) | (F.col(f"{y}.own") <= size_y - least))
-        return (F.col(f"{x}.root") != F.col(f"{y}.root")) & near & fits
-
     def open_members(self) -> DataFrame:
-        """Members of keys under which several components still meet, with the number of their ``own`` shingles there."""
-        rooted = self.members.join(self.roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
-        left = rooted.join(mixed_keys.where("low < high").select("key", "held"), "key")
-        shared = left.groupBy("node").agg(F.count("*").alias("shared"))
-        own = F.greatest(F.col("singles") - F.col("shared"), F.lit(0)).alias("own")
-        nodes = self.nodes.join(shared, "node").select("node", "size", "last", own)
-        return self.written(left.join(nodes, "node").select("key", "held", "node", "root", "size", "last", "own"))
+        """Members of keys under which several components still meet."""
+        rooted = self.members.select("key", "node").join(self.roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held")).where("low < high").select("key", "held")
+        self.members = self.written(rooted.join(keys, "key"))
+        return self.members
 
     def compare(self, pairs: DataFrame) -> int:
         """Add the links among pairs (a, b) and merge their components; returns how many were found.
@@ -320,53 +309,48 @@ class _Search:
         Each text travels once for each pivot b that it is compared with, and
         the pivot's own text once for every share of them.
         """
-        pairs = self.written(pairs.distinct())
+        pairs = self.written(pairs)
         shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / PIVOT_SHARE).cast("int").alias("shares"))
         share = F.pmod(F.xxhash64("a"), F.col("shares")).cast("int").alias("share")
         others = pairs.join(shares, "b").select(F.col("a").alias("node"), F.col("b").alias("pivot"), share)
         pivots = shares.select(F.col("b").alias("node"), F.col("b").alias("pivot"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
         wanted = self.written(others.unionByName(pivots))
-        dealt = self.texts.join(wanted, "node").repartition("pivot", "share").sortWithinPartitions("pivot", "share", F.col("node") != F.col("pivot"))
+        texts = one_text_each(self.docs, self.nodes.join(wanted, "node", "left_semi").select(*KEY, "node"))
+        dealt = texts.join(wanted, "node").repartition("pivot", "share").sortWithinPartitions("pivot", "share", F.col("node") != F.col("pivot"))
         found = self.written(dealt.select("node", "pivot", "text").mapInArrow(_linked(self.percent), "a long, b long"))
         count = found.count()
         if count:
             self.roots = components(found.unionByName(self.roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         return count
 
-    def first_round(self) -> int:
-        """Compare each node with the pivot that it shares most keys with."""
-        members = self.open_members()
-        pivot = F.min_by(_member(), F.xxhash64("node")).alias("p")
-        met = members.alias("m").join(members.groupBy("key").agg(pivot), "key").where(self._may_link("m", "p"))
-        met = met.groupBy(F.col("m.node").alias("a"), F.col("p.node").alias("b")).agg(F.count("*").alias("n"))
-        return self.compare(met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+    def possible(self, members: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs (a, b) of ``members`` in different components that meet under a key and can be similar, by their bits.
 
-    def next_round(self, number: int) -> int:
-        """Compare each node with the first and the nearest of its groups in a random order."""
-        members = self.open_members()
-        part = F.pmod(F.xxhash64("node", F.lit(number)), F.ceil(F.col("held") / GROUP_PART))
-        order = Window.partitionBy("key", "part").orderBy(F.xxhash64("key", "node", F.lit(number)), "node")
-        near = F.array(F.first(_member()).over(order), *[F.lag(_member(), i).over(order) for i in range(1, SMALL_GROUP)])
-        met = members.withColumn("part", part).select(_member().alias("m"), near.alias("near")).select("m", F.explode("near").alias("p"))
-        self.members = members.where(F.col("held") > SMALL_GROUP).select("key", "node")
-        pairs = met.where(self._may_link("m", "p"))
-        return self.compare(pairs.select(F.greatest("m.node", "p.node").alias("a"), F.least("m.node", "p.node").alias("b")))
-
-    def last_round(self) -> int:
-        """Compare all nodes that can still be similar."""
+        A group of more than PAIR_BLOCK nodes is split into blocks that meet two by two.
+        """
+        blocks = F.ceil(F.col("held") / PAIR_BLOCK).cast("int")
+        met = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
+        met = met.select(group, (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "root").join(self.nodes, "node")
+        dealt = met.select("group", "side", "node", "root", "size", "bits").repartition("group").sortWithinPartitions("group", "node")
+        return dealt.mapInArrow(_paired(self.percent, nearest), "a long, b long, apart long")
+
+    def next_round(self, number: int) -> bool:
+        """Compare each node with the nearest before it in two of its groups; whether that linked many."""
+        group = F.struct("held", "key", "root")
+        chosen = F.array_distinct(F.array(F.max(group), F.min_by(group, F.xxhash64("key", F.lit(number)))))
+        chosen = self.open_members().groupBy("node").agg(chosen.alias("groups")).select("node", F.inline("groups"))
+        nearest = self.possible(chosen, nearest=True).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+        nearest = self.written(nearest)
+        return self.compare(nearest) > MANY_LINKS * nearest.count()
+
+    def last_round(self) -> None:
+        """Compare all pairs that can still be similar."""
         members = self.open_members()
         # Of keys with the same nodes, one is enough.
-        groups = members.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"), F.count("*").alias("held"))
-        groups = groups.groupBy("nodes", "held").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("held") / PAIR_BLOCK).cast("int").alias("blocks"))
-        members = self.written(members.select("key", "node", "root", "size").join(groups, "key"))
-        texts = self.texts.join(members.select("node").distinct(), "node", "left_semi")
-        bits = self.written(texts.select("node", "text").mapInArrow(_summed_up, "node long, bits binary"))
-        own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-        met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        group = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
-        met = met.select(group, (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "root", "size").join(bits, "node")
-        dealt = met.select("group", "side", "node", "root", "size", "bits").repartition("group").sortWithinPartitions("group")
-        return self.compare(dealt.mapInArrow(_paired(self.percent), "a long, b long"))
+        groups = members.groupBy("key", "held").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        groups = groups.groupBy("nodes", "held").agg(F.min("key").alias("key")).select("key")
+        self.compare(self.possible(members.join(groups, "key", "left_semi"), nearest=False).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -376,9 +360,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id count as the largest; a group of such rows alone has no component_id.
     """
     search = _Search(docs, percent)
-    search.first_round()
     number = 1
-    while search.next_round(number) >= MANY_LINKS:
+    while search.next_round(number):
         number += 1
     search.last_round()
     rooted = search.profiles.join(search.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

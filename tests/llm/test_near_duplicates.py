@@ -73,7 +73,7 @@ def test_chains_of_copies(documents, seed):
 
 def test_no_link_depends_on_the_random_order(documents, monkeypatch):
     """Made-up forms: each answer is given by half of them, and no two are similar but for a few with a word more."""
-    monkeypatch.setattr(nd._Search, "next_round", lambda self, number: 0)
+    monkeypatch.setattr(nd, "MANY_LINKS", 1)
     monkeypatch.setattr(nd, "PAIR_BLOCK", 20)
     rng = random.Random(5)
     answers = [[" ".join(f"q{q}a{a}w{i}" for i in range(6)) for a in range(2)] for q in range(13)]
@@ -90,12 +90,32 @@ def test_possible_pairs_leave_out_no_similar_sets():
     sets = [np.unique(np.concatenate([rng.choice(base, n, replace=False), rng.integers(0, 2**63, 5, dtype=np.uint64)])) for n in rng.integers(250, 400, 120)]
     group = np.repeat([1, 2, 3], 40)
     side = np.where(group == 2, rng.integers(0, 2, 120), 0)
-    bits = parities(sets).view(np.uint64)
-    x, y = possible_pairs(group, side, np.arange(120), np.array([len(s) for s in sets]), bits, 80)
+    bits = parities(sets)
+    x, y, _ = possible_pairs(group, side, np.arange(120), np.array([len(s) for s in sets]), bits, 80)
     found = set(zip(x.tolist(), y.tolist(), strict=True))
     met = {(i, j) for i in range(120) for j in range(i) if group[i] == group[j] and (group[i] != 2 or side[i] != side[j])}
     similar = {(i, j) for i, j in met if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
     assert similar and similar <= found < met
+    x, y, apart = possible_pairs(group, side, np.arange(120), np.array([len(s) for s in sets]), bits, 80, nearest=True)
+    for i, j, n in zip(x, y, apart, strict=True):
+        assert n == min(np.bitwise_count(bits[i] ^ bits[k]).sum() for k in range(i) if (i, k) in found)
+        assert n == np.bitwise_count(bits[i] ^ bits[j]).sum()
+    assert set(x.tolist()) == {i for i, _ in found}
+
+
+def test_large_families_need_few_comparisons(documents, monkeypatch):
+    """Made-up copies of one text, each with its own edits: far fewer texts are compared than there are pairs."""
+    compared, compare = [], nd._Search.compare
+    monkeypatch.setattr(nd._Search, "compare", lambda self, pairs: compared.append(pairs.distinct().count()) or compare(self, pairs))
+    rng, base = random.Random(9), [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(600):
+        words = list(base)
+        for _ in range(rng.randint(1, 3)):
+            words[rng.randrange(len(words))] = f"e{rng.random()}"
+        texts.append(" ".join(words))
+    assert {r.component_id for r in near_duplicates(documents(texts)).collect()} == {0}
+    assert sum(compared) < 5 * len(texts)
 
 
 def test_empty_table(documents):
