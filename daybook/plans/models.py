@@ -26,9 +26,11 @@ DOW_FEATURES = [f"dow_{i}" for i in range(7)]
 MONTH_FEATURES = [f"month_{m:02d}" for m in range(2, 13)]
 
 
-def daily_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct invoices per issue day."""
-    inv = read_table(spark, tables_dir, "invoices").where(F.col("issued_at").isNotNull())
+def daily_invoice_counts(spark: SparkSession, tables_dir: str, start: str = "0001-01-01", end: str | None = None) -> DataFrame:
+    """Distinct invoices per issue day from ``start`` to before ``end``; the scan can skip data by these."""
+    inv = read_table(spark, tables_dir, "invoices").where(F.col("issued_at") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        inv = inv.where(F.col("issued_at") < F.lit(end).cast("timestamp_ntz"))
     return (
         distinct_rows(inv, "invoice_id", ["issued_at"])
         .groupBy(cal.as_day(F.col("issued_at")).alias("day"))
@@ -57,7 +59,7 @@ def _fit(train: DataFrame, features: list[str]):
 
 def calendar_effect_regression(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Least-squares effect of weekday and holiday on daily invoice counts, no intercept."""
-    counts = daily_invoice_counts(spark, tables_dir).cache()
+    counts = daily_invoice_counts(spark, tables_dir, start, end).cache()
     days = date_spine(spark, start, end, "day").join(counts, "day", "left")
     days = calendar_features(days.withColumn("y", F.coalesce("y", F.lit(0.0)))).cache()
     features = DOW_FEATURES + ["is_holiday"]
@@ -100,7 +102,7 @@ def daily_volume_forecast(spark: SparkSession, tables_dir: str, since: str = SPA
     invoices counted as zero. Without any invoice there is no forecast.
     """
     # One row per day: small, and read by several passes of the fit.
-    counts = daily_invoice_counts(spark, tables_dir).where(F.col("day") >= F.lit(since).cast("date")).cache()
+    counts = daily_invoice_counts(spark, tables_dir, since).cache()
     last = counts.agg(F.max("day")).first()[0]
     if last is None:
         return spark.createDataFrame([], "day date, day_name string, holidays string, business_days_flag boolean, predicted_invoices double")

@@ -116,3 +116,11 @@ def test_incremental_upsert_equals_one_shot(spark, data_root, folder, scratch):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in want.collect())
     replay = inc.upsert_weekly_revenue(spark, root, invoices, "replay-of-everything")
     assert sorted(tuple(r) for r in replay.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_model_counts_filter_days_at_the_scan(spark, sf):
+    counts = md.daily_invoice_counts(spark, sf, "2020-01-01", "2021-01-01")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(issued_at" in pushed and "LessThan(issued_at" in pushed
+    assert counts.where("year(day) <> 2020").count() == 0 and counts.count() > 300
