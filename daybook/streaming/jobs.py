@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions import calendar as cal
 from daybook.functions import holidays as hol
 from daybook.functions import weeks
-from daybook.operators.business_days import with_business_ordinal
+from daybook.operators.business_days import business_days_between, with_business_ordinal
 from daybook.plans.holiday_feed import (
     current_elements,
     latest_fetches,
@@ -32,6 +32,7 @@ from daybook.sources.feed import check_payloads
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HDFS_DEFAULT = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 LATE_AFTER_BUSINESS_DAYS = 5
+MATCH_COLUMNS = ["event_id", "invoice_id", "account_id", "matched_at", "business_days_waited"]
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -168,6 +169,26 @@ def late_invoice_loads(
     return _start(writer, checkpoint, available_now)
 
 
+def match_payments(events: DataFrame, invoices: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each payment event to ``target`` once its invoice has arrived too, whichever comes first.
+
+    ``business_days_waited`` counts from the event's arrival to the later of both arrivals. Either
+    side may come at any time, so the state keeps the ids and times of both without a watermark.
+    """
+    use_rocksdb_state(events.sparkSession)
+    paid = events.where(F.col("invoice_id").isNotNull()).select("event_id", "invoice_id", "ingest_time").dropDuplicates(["event_id"])
+    stored = invoices.select("invoice_id", "account_id", "loaded_at").dropDuplicates(["invoice_id"])
+    matched = paid.join(stored, "invoice_id").withColumn("matched_at", F.greatest("ingest_time", "loaded_at"))
+    matched = business_days_between(matched, "ingest_time", "matched_at", "business_days_waited")
+    writer = matched.select(*MATCH_COLUMNS).writeStream.format("parquet").option("path", target).outputMode("append")
+    return _start(writer, checkpoint, available_now)
+
+
+def waiting_payments(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Landed payment events, each once, that ``match_payments`` hasn't matched yet."""
+    return events.join(matches, "event_id", "left_anti").select("event_id", "invoice_id").dropDuplicates(["event_id"])
+
+
 def holiday_feed(payloads: DataFrame, current_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the current holiday table from payloads as they land.
 

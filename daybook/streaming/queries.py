@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.plans import calendar_sql
 from daybook.plans.holiday_feed import CURRENT_COLUMNS, HOLIDAY_FEED_CURRENT_SQL, read_current_holidays
 from daybook.plans.receivables import BUSINESS_CALENDAR_SQL
-from daybook.sources.warehouse import fresh_folder, is_directory
+from daybook.sources.warehouse import fresh_folder, is_directory, read_table
 from daybook.streaming import jobs
 
 PAYMENT_EVENT_COLUMNS = ["event_id", "invoice_id", "event_time", "ingest_time", "kind", "amount", "channel"]
@@ -63,6 +63,16 @@ def stream_late_invoice_loads(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/table")
 
 
+def stream_match_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment event with the invoice it matched, and those still waiting with empty match columns."""
+    out = fresh_folder(spark, "stream-matched-payments")
+    events, invoices = (_source(spark, tables_dir, t) for t in ("payment_events", "invoices"))
+    _drain(jobs.match_payments(events, invoices, f"{out}/table", f"{out}/checkpoint"))
+    matches = spark.read.parquet(f"{out}/table")
+    waiting = jobs.waiting_payments(read_table(spark, tables_dir, "payment_events"), matches)
+    return matches.unionByName(waiting, allowMissingColumns=True)
+
+
 def holiday_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "stream-holiday-feed")
     _drain(
@@ -104,4 +114,13 @@ SELECT load_date, count(*) AS n_loaded,
 FROM inv JOIN cal l ON l.d = inv.load_date LEFT JOIN cal i ON i.d = inv.issue_date
 GROUP BY load_date"""
 
+STREAM_MATCH_PAYMENTS_SQL = f"""
+WITH cal AS {BUSINESS_CALENDAR_SQL},
+ev AS (SELECT DISTINCT event_id, invoice_id, ingest_time FROM payment_events),
+inv AS (SELECT DISTINCT invoice_id, account_id, loaded_at FROM invoices),
+m AS (SELECT event_id, ev.invoice_id, account_id, ingest_time, CASE WHEN loaded_at IS NOT NULL THEN greatest(ingest_time, loaded_at) END AS matched_at
+      FROM ev LEFT JOIN inv USING (invoice_id))
+SELECT event_id, invoice_id, account_id, matched_at, CAST(b.ord - a.ord AS INTEGER) AS business_days_waited
+FROM m LEFT JOIN cal a ON a.d = CAST(ingest_time AS DATE) LEFT JOIN cal b ON b.d = CAST(matched_at AS DATE)"""
+
 HOLIDAY_FEED_STREAM_SQL = HOLIDAY_FEED_CURRENT_SQL

@@ -110,3 +110,27 @@ def test_stream_queries_read_folder_tables(spark, data_root, scratch):
     src.repartition(3).write.parquet(f"{tables}/payment_events.parquet")
     got = queries.stream_dedupe_payment_events(spark, tables)
     assert got.count() == src.select("event_id").distinct().count()
+
+
+def test_payments_match_invoices_that_arrive_later(spark, data_root, scratch):
+    tables, landing = f"{data_root}/odd", f"{scratch}/landing"
+    target, ck = f"{scratch}/matches", f"{scratch}/ck"
+
+    def run():
+        events, invoices = (jobs.stream_source(spark, landing, f"{t}*.parquet", 2) for t in ("payment_events", "invoices"))
+        _run(jobs.match_payments(events, invoices, target, ck))
+        return spark.read.parquet(target)
+
+    _land(spark, tables, "payment_events", landing, 3, [0, 1])
+    _land(spark, tables, "invoices", landing, 3, [0])
+    early = run().count()
+    _land(spark, tables, "invoices", landing, 3, [1, 2])
+    _land(spark, tables, "payment_events", landing, 3, [2])
+    matches = run()
+    assert 0 < early < matches.count()
+    waiting = jobs.waiting_payments(spark.read.parquet(f"{tables}/payment_events.parquet"), matches)
+    assert_same(matches.unionByName(waiting, allowMissingColumns=True), tables, queries.STREAM_MATCH_PAYMENTS_SQL)
+
+
+def test_all_stored_payments_are_matched_or_waiting(spark, sf):
+    assert assert_same(queries.stream_match_payments(spark, sf), sf, queries.STREAM_MATCH_PAYMENTS_SQL) > 0
