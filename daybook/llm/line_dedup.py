@@ -165,7 +165,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int =
         .groupBy("doc_id", "doc_hash")
         .agg(F.collect_set("line").alias("dropped"))
     )
-    rows = with_findings(keyed(docs, rest=True), drops)
+    # Each part of the few line numbers is held as a hash table, so that the texts needn't be sorted for the join.
+    rows = with_findings(keyed(docs, rest=True), drops.hint("shuffle_hash"))
     counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
     return rows.mapInArrow(_cleaned, StructType([rows.schema["doc_id"], rows.schema["rest"], rows.schema["text"], *counts]))
 
