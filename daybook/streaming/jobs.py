@@ -203,9 +203,12 @@ def holiday_feed(payloads: DataFrame, current_path: str, quarantine_path: str, c
     spark = payloads.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = check_payloads(batch)
-        quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        merge_current_holidays(spark, current_path, current_elements(latest_fetches(checked)))
+        checked = check_payloads(batch).persist()
+        try:
+            quarantine(checked).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            merge_current_holidays(spark, current_path, current_elements(latest_fetches(checked)))
+        finally:
+            checked.unpersist()
 
     writer = payloads.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now)
