@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import calendar as cal
@@ -16,31 +16,63 @@ from daybook.sources.warehouse import read_table
 SPAN_START, SPAN_END = "2015-01-01", "2027-01-01"
 
 
+LEVELS = ("all", "year", "quarter", "month", "week", "day")
+
+
+def _period(level: str, day: Column) -> Column:
+    """The period of ``level`` that holds the day, as a value to compare."""
+    if level == "all":
+        return F.lit(True)
+    if level == "week":
+        return F.struct(F.trunc(day, "quarter"), weeks.week_of_quarter(day))
+    return day if level == "day" else F.trunc(day, level)
+
+
+def _newcomers(seen: str) -> dict[str, Column]:
+    """Per level, the rows whose account wasn't seen before in that period; ``seen`` is its last issue day."""
+    day, last = F.col("day"), F.col(seen)
+    new = {level: last.isNull() | (_period(level, last) != _period(level, day)) for level in LEVELS}
+    return {f"{seen}_{level}": F.count_if(F.col("account_id").isNotNull() & c) for level, c in new.items()}
+
+
+def daily_activity(invoices: DataFrame) -> DataFrame:
+    """Invoices, revenue and new accounts per country and day, as figures that add up over any period.
+
+    An account counts on its first issue day of each period, once within its country
+    (``in_country_<level>``) and once over all countries (``anywhere_<level>``).
+    """
+    issued = distinct_rows(invoices.where(F.col("issued_at").isNotNull()), "invoice_id", ["account_id", "country", "issued_at", "amount"])
+    per_account = issued.groupBy("account_id", F.upper(F.trim("country")).alias("country"), cal.as_day(F.col("issued_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_invoices"), F.sum("amount").alias("amount")
+    )
+    # The wider window comes first: its shuffle serves both.
+    followed = per_account.withColumn("anywhere", F.lag("day").over(Window.partitionBy("account_id").orderBy("day")))
+    followed = followed.withColumn("in_country", F.lag("day").over(Window.partitionBy("account_id", "country").orderBy("day")))
+    counts = _newcomers("anywhere") | _newcomers("in_country")
+    return followed.groupBy("country", "day").agg(
+        F.sum("n_invoices").alias("n_invoices"), F.sum("amount").alias("amount"), *[c.alias(name) for name, c in counts.items()]
+    )
+
+
 def calendar_rollup(invoices: DataFrame) -> DataFrame:
     """Invoices, active accounts and revenue per year, quarter, month, week of quarter and day.
 
     Each period has a row per country, one of them for invoices without a country, and a row
-    over all countries. The periods travel as dates and are named after the aggregation.
+    over all countries. Only totals per country and day are rolled up, never the invoices. The
+    periods travel as dates and are named after the aggregation.
     """
-    issued = distinct_rows(invoices.where(F.col("issued_at").isNotNull()), "invoice_id", ["account_id", "country", "issued_at", "amount"])
-    day = cal.as_day(F.col("issued_at"))
-    rows = issued.select(
-        "account_id",
-        "amount",
-        F.upper(F.trim("country")).alias("country"),
-        F.trunc(day, "year").alias("year"),
-        F.trunc(day, "quarter").alias("quarter"),
-        F.trunc(day, "month").alias("month"),
-        weeks.week_of_quarter(day).alias("week"),
-        day.alias("day"),
+    day = F.col("day")
+    rows = daily_activity(invoices).withColumns(
+        {"year": F.trunc(day, "year"), "quarter": F.trunc(day, "quarter"), "month": F.trunc(day, "month"), "week": weeks.week_of_quarter(day)}
     )
     periods = [[], ["year"], ["quarter"], ["month"], ["quarter", "week"], ["day"]]
     sets = [[F.col(c) for c in [*period, *country]] for period in periods for country in ([], ["country"])]
+    accounts = [f"{seen}_{level}" for seen in ("anywhere", "in_country") for level in LEVELS]
     totals = rows.groupingSets(sets, "country", "year", "quarter", "month", "week", "day").agg(
         (F.grouping("country") == 1).alias("all_countries"),
-        F.count(F.lit(1)).alias("n_invoices"),
-        F.count_distinct("account_id").alias("n_accounts"),
+        F.sum("n_invoices").alias("n_invoices"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        *[F.sum(c).alias(c) for c in accounts],
     )
     # An issue day is never NULL here, so a period column is filled exactly at its own level.
     names = {
@@ -52,7 +84,9 @@ def calendar_rollup(invoices: DataFrame) -> DataFrame:
     }
     level = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in names], F.lit("all"))
     period = F.coalesce(*names.values(), F.lit("all"))
-    return totals.select(level.alias("level"), period.alias("period"), "all_countries", "country", "n_invoices", "n_accounts", "revenue")
+    counted = [F.when(level == name, F.when(F.col("all_countries"), F.col(f"anywhere_{name}")).otherwise(F.col(f"in_country_{name}"))) for name in LEVELS]
+    n_accounts = F.coalesce(*counted).alias("n_accounts")
+    return totals.select(level.alias("level"), period.alias("period"), "all_countries", "country", "n_invoices", n_accounts, "revenue")
 
 
 def calendar_rollup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
