@@ -99,13 +99,21 @@ def month_closes(spark: SparkSession, start: dt.date, end: dt.date, rules: str =
 
 
 def account_entries(invoices: DataFrame, events: DataFrame) -> DataFrame:
-    """What each account was invoiced and what moved for those invoices, by day."""
+    """What each account was invoiced and what moved for those invoices, by day.
+
+    An invoice and the money that moved for it are sorted together, the invoice first, so the
+    invoices are read once and their account is handed on without a join.
+    """
     known = invoices.where(F.col("issued_at").isNotNull() & F.col("amount").isNotNull())
-    issued = distinct_rows(known, "invoice_id", ["account_id", "issued_at", "amount"])
-    moved = money_per_day(events).join(issued.select("invoice_id", "account_id"), "invoice_id")
-    return issued.select("account_id", cal.as_day(F.col("issued_at")).alias("day"), F.col("amount").alias("invoiced")).unionByName(
-        moved.select("account_id", "day", F.col("moved").alias("paid")), allowMissingColumns=True
+    issued = distinct_rows(known, "invoice_id", ["account_id", "issued_at", "amount"]).select(
+        "invoice_id", "account_id", cal.as_day(F.col("issued_at")).alias("day"), F.col("amount").alias("invoiced")
+    )
+    moved = money_per_day(events).withColumnRenamed("moved", "paid")
+    so_far = Window.partitionBy("invoice_id").orderBy(F.col("invoiced").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = issued.unionByName(moved, allowMissingColumns=True).withColumns(
+        {"stored": F.first("invoiced").over(so_far).isNotNull(), "account_id": F.first("account_id").over(so_far)}
     )
+    return lines.where("stored").select("account_id", "day", "invoiced", "paid")
 
 
 def month_end_balances(

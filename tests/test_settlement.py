@@ -66,3 +66,17 @@ def test_no_rows_give_no_rows(spark):
     invoices, events = _tables(spark, [], [])
     assert st.settlement_facts(invoices, events).count() == 0
     assert st.month_end_balances(invoices, events).count() == 0
+
+
+def test_money_finds_its_account_in_one_pass_over_the_invoices(spark):
+    """Made-up payments: two days of one invoice, a copied invoice, one without events, and money for unknown or undated invoices."""
+    day = lambda d: dt.datetime(2024, 3, d, 9)
+    invoices, events = _tables(
+        spark,
+        [(1, 7, day(1), "10.00"), (1, 7, day(1), "10.00"), (2, 8, day(2), "5.00"), (3, 9, None, "1.00")],
+        [(1, 1, day(4), "6.00"), (2, 1, day(5), "4.00"), (3, 99, day(6), "1.00"), (4, 3, day(6), "2.00"), (5, None, day(6), "3.00")],
+    )
+    entries = st.account_entries(invoices, events)
+    got = sorted((r.account_id, r.day.day, r.invoiced or 0, r.paid or 0) for r in entries.collect())
+    assert got == [(7, 1, 10, 0), (7, 4, 0, 6), (7, 5, 0, 4), (8, 2, 5, 0)]
+    assert "Join" not in entries._jdf.queryExecution().optimizedPlan().toString()
