@@ -19,7 +19,7 @@ import os
 import random
 import zlib
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,13 +95,19 @@ class _WordIds:
         return self.ids[ranges(ends[:, 0], ends[:, 1])], edges
 
 
+@lru_cache(maxsize=1)
+def _known_words(path: str, changed: int, end_id: int) -> _WordIds:
+    """The word ids that a Python worker keeps from task to task while the tokenizer's file stays unchanged."""
+    return _WordIds(path, end_id)
+
+
 def tokenised_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = False
 ) -> DataFrame:
     """One row per piece of at most ``capacity`` ids: its place in the document and a checksum, with ``ids`` on request."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = _WordIds(tokenizer, end_id)
+        word_ids = _known_words(tokenizer, os.stat(tokenizer).st_mtime_ns, end_id)
         for batch in batches:
             for part in batch_slices(batch):
                 ids, edges = word_ids.of(Texts(part.column("text")))

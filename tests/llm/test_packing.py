@@ -71,3 +71,10 @@ def test_evolution_keeps_every_item_once(lengths, seed):
         assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
         assert all(sum(lengths[i] for i in b) <= 50 for b in bins)
     assert len(again) <= len(first)
+
+
+def test_learned_words_stay_until_the_tokenizer_changes():
+    """The word ids of a worker serve its next task; another state of the file starts them afresh."""
+    first = pk._known_words(TOKENIZER, 1, 0)
+    assert pk._known_words(TOKENIZER, 1, 0) is first
+    assert pk._known_words(TOKENIZER, 2, 0) is not first
