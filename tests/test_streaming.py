@@ -134,3 +134,28 @@ def test_payments_match_invoices_that_arrive_later(spark, data_root, scratch):
 
 def test_all_stored_payments_are_matched_or_waiting(spark, sf):
     assert assert_same(queries.stream_match_payments(spark, sf), sf, queries.STREAM_MATCH_PAYMENTS_SQL) > 0
+
+
+def test_matching_keeps_one_join_store_and_continues_older_checkpoints(spark, data_root, scratch):
+    """A checkpoint begun with four join stores in each partition goes on with them; a new one has a single store."""
+    tables, landing = f"{data_root}/odd", f"{scratch}/landing"
+
+    def run(session, name):
+        events, invoices = (jobs.stream_source(session, landing, f"{t}*.parquet") for t in ("payment_events", "invoices"))
+        _run(jobs.match_payments(events, invoices, f"{scratch}/{name}", f"{scratch}/{name}-ck"))
+        stores = {folder for _, folders, _ in os.walk(f"{scratch}/{name}-ck/state") for folder in folders if "keyToNumValues" in folder}
+        return _rows(spark.read.parquet(f"{scratch}/{name}").select(*jobs.MATCH_COLUMNS)), stores
+
+    older = spark.newSession()
+    older.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB)
+    for table in ("payment_events", "invoices"):
+        _land(spark, tables, table, landing, 2, [0])
+    early, stores = run(older, "older")
+    assert early and len(stores) == 2
+    for table in ("payment_events", "invoices"):
+        _land(spark, tables, table, landing, 2, [1])
+    continued, _ = run(spark.newSession(), "older")
+    fresh, stores = run(spark.newSession(), "fresh")
+    assert not stores
+    assert len(early) < len(continued)
+    assert continued == fresh
