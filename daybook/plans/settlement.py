@@ -36,9 +36,9 @@ def _dimension_key(d: Column) -> Column:
 
 def money_per_day(events: DataFrame) -> DataFrame:
     """Signed event amounts per invoice and day, each event once. Events without an amount or invoice are left out."""
-    known = events.where(F.col("amount").isNotNull() & F.col("invoice_id").isNotNull())
-    once = distinct_rows(known, "event_id", ["invoice_id", "event_time", "amount"])
-    return once.groupBy("invoice_id", cal.as_day(F.col("event_time")).alias("day")).agg(F.sum("amount").alias("moved"))
+    known = events.where(F.col("amount").isNotNull() & F.col("invoice_id").isNotNull()).withColumn("day", cal.as_day(F.col("event_time")))
+    once = distinct_rows(known, "event_id", ["invoice_id", "day", "amount"])
+    return once.groupBy("invoice_id", "day").agg(F.sum("amount").alias("moved"))
 
 
 def settlement_facts(invoices: DataFrame, events: DataFrame, rules: str = hol.AS_WRITTEN) -> DataFrame:
@@ -102,13 +102,12 @@ def account_entries(invoices: DataFrame, events: DataFrame) -> DataFrame:
     """What each account was invoiced and what moved for those invoices, by day.
 
     An invoice and the money that moved for it are sorted together, the invoice first, so the
-    invoices are read once and their account is handed on without a join.
+    invoices are read once and their account is handed on without a join. The money goes to
+    where the invoice already is, so invoices are shuffled once.
     """
-    known = invoices.where(F.col("issued_at").isNotNull() & F.col("amount").isNotNull())
-    issued = distinct_rows(known, "invoice_id", ["account_id", "issued_at", "amount"]).select(
-        "invoice_id", "account_id", cal.as_day(F.col("issued_at")).alias("day"), F.col("amount").alias("invoiced")
-    )
-    moved = money_per_day(events).withColumnRenamed("moved", "paid")
+    known = invoices.where(F.col("issued_at").isNotNull() & F.col("amount").isNotNull()).withColumn("day", cal.as_day(F.col("issued_at")))
+    issued = distinct_rows(known, "invoice_id", ["account_id", "day", "amount"]).withColumnRenamed("amount", "invoiced")
+    moved = money_per_day(events).withColumnRenamed("moved", "paid").repartition("invoice_id")
     so_far = Window.partitionBy("invoice_id").orderBy(F.col("invoiced").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = issued.unionByName(moved, allowMissingColumns=True).withColumns(
         {"stored": F.first("invoiced").over(so_far).isNotNull(), "account_id": F.first("account_id").over(so_far)}

@@ -80,3 +80,13 @@ def test_money_finds_its_account_in_one_pass_over_the_invoices(spark):
     got = sorted((r.account_id, r.day.day, r.invoiced or 0, r.paid or 0) for r in entries.collect())
     assert got == [(7, 1, 10, 0), (7, 4, 0, 6), (7, 5, 0, 4), (8, 2, 5, 0)]
     assert "Join" not in entries._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_invoices_are_shuffled_once_to_meet_their_money(spark):
+    """Made-up payments. Invoices stay where their copies were removed, so nothing is shuffled after both are put together."""
+    day = dt.datetime(2024, 3, 1, 9)
+    invoices, events = _tables(spark, [(1, 7, day, "10.00")], [(1, 1, day, "6.00"), (2, 1, day, "4.00")])
+    plan = st.account_entries(invoices, events)._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("Union")
+    assert "Exchange" not in above
+    assert below.count("Exchange hashpartitioning") == 4
