op12_fingerprint_groups: compare only fingerprints that share a slice of bits

Symptom: Shuffle grows faster than the documents, and so do the comparisons of fingerprints.
Evidence: On 0.51 GB each of 235,850 fingerprints was sent to about 60 tiles: 14.7 million rows and 164 of 183 MB of shuffle. From 0.10 to 0.51 GB the check measured a power of 1.18 for data shuffled or sent to the driver.
Fix: Fingerprints that differ in at most three bits agree in at least one of four slices of 16 bits. Each is now sent once for each slice and meets only those with the same slice. Tiles of population counts still decide which of them are skipped. A slice that very many share is split over tasks as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 437 -> 386 s, shuffle 0.29 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 134 -> 94 MB; at 6 GB of input CPU 3473 -> 1922 s, shuffle 3.06 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.27 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 336 -> 151 MB; with hot keys, at 0.6 GB of input CPU 341 -> 299 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 134 -> 81 MB.

@@ -3,15 +3,16 @@
 A fingerprint sums up the three-word shingles of a text in 64 bits. Equal fingerprints
 become one entry first, so copies cost nothing. Two fingerprints that differ in few bits
 have nearly the same population counts (numbers of set bits), as a whole and in each
-quarter. Fingerprints with equal counts in all quarters therefore form a tile, and a tile
-is only compared with those whose four counts differ from its own by no more than the
-radius in total; all other pairs of tiles are skipped. What remains is compared exactly,
-by exclusive-or and bit counts on arrays.
+quarter. Fingerprints with equal counts in all quarters therefore form a tile, and tiles
+whose counts lie too far apart are skipped.
 
-Each fingerprint travels once to every tile that it may match, a fixed number, whatever
-the number of documents is. Large tiles are split over several tasks, and a task holds
-one part while the others stream past. A large family of similar fingerprints yields one
-link for each of its members, not all its pairs.
+The bits are cut into one slice more than may differ, so near fingerprints have at least
+one slice in common. Only fingerprints with an equal slice meet: each one travels once for
+each slice, a fixed number, whatever the number of documents is. Those that meet lie sorted
+by tile, and what the tiles leave is compared exactly, by exclusive-or and bit counts on
+arrays. A slice that very many share is split over several tasks, and a task holds one part
+while the others stream past. A large family of similar fingerprints yields a few links for
+each of its members, not all its pairs.
 
 Rules: words are separated by ASCII white space and compared in ASCII lower case. A text
 of fewer words is one shingle. A text without words, or null, has fingerprint zero and is
@@ -42,10 +43,12 @@ HASH_SEED = 42
 QUARTERS = 4
 #: Shingles whose bits a task holds at a time.
 SHINGLES_AT_ONCE = 1 << 15
-#: Fingerprints of a tile that one task holds; larger tiles are split.
+#: Fingerprints with an equal slice that one task holds; larger groups are split.
 TILE_PART = 1 << 13
 #: Pairs that a task compares at a time.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
+#: A place is the number of a group, a bit for guests and the tile, which takes 20 bits.
+GUEST, GROUP_SHIFT = 1 << 20, 21
 
 _hash = partial(xxhash.xxh64_intdigest, seed=HASH_SEED)
 
@@ -102,52 +105,76 @@ def joined_groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         group = new
 
 
-def near_links(held: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same groups as all pairs of ``held`` and ``others`` within the radius do."""
-    near = np.bitwise_count(held[:, None] ^ others[None, :]) <= radius
-    a, b = np.nonzero(near)
-    both = np.concatenate([held, others])
-    group = joined_groups(len(both), a, b + len(held))
-    moved = np.flatnonzero(group != np.arange(len(both)))
-    return both[moved], both[group[moved]]
+def meetings(places: np.ndarray, new: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges (row, begin, end) of the rows from ``new`` on that a row meets: later ones of its group, then guests, up to ``reach`` tiles away."""
+    own = np.flatnonzero(places & GUEST == 0)
+    at = places[own]
+    begin = np.concatenate([own + 1, np.searchsorted(places, at + GUEST - reach)])
+    end = np.searchsorted(places, np.concatenate([at, at + GUEST]) + reach, side="right")
+    begin = np.maximum(begin, new)
+    some = end > begin
+    return np.concatenate([own, own])[some], begin[some], end[some]
+
+
+def near_links(prints: np.ndarray, row: np.ndarray, begin: np.ndarray, end: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same groups as all pairs within the radius do, of each row and those in its range."""
+    a = b = np.zeros(0, dtype=np.int64)
+    ends = np.cumsum(end - begin)
+    for done in range(0, int(ends[-1]) if len(ends) else 0, PAIRS_AT_ONCE):
+        pair = np.arange(done, min(done + PAIRS_AT_ONCE, int(ends[-1])))
+        which = np.searchsorted(ends, pair, side="right")
+        one, other = row[which], end[which] - ends[which] + pair
+        near = np.bitwise_count(prints[one] ^ prints[other]) <= radius
+        if near.any():
+            group = joined_groups(len(prints), np.concatenate([a, one[near]]), np.concatenate([b, other[near]]))
+            a = np.flatnonzero(group != np.arange(len(prints)))
+            b = group[a]
+    return prints[a], prints[b]
 
 
 def _compared(radius: int):
-    """Links among rows sorted by tile, in which the fingerprints that live there come first."""
+    """Links among rows sorted by place."""
+    reach = max(near_tiles(radius), default=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held = None, np.zeros(0, dtype=np.uint64)
+        places, prints = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tiles, guest = batch.column("home").to_numpy(), batch.column("guest").to_numpy(zero_copy_only=False)
-            prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-            edges = np.flatnonzero(np.diff(tiles)) + 1
-            links = []
-            for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(tiles)], strict=True):
-                if tiles[begin] != tile:
-                    tile, held = tiles[begin], prints[:0]
-                first_guest = begin + int(np.searchsorted(guest[begin:end], True))
-                held = np.concatenate([held, prints[begin:first_guest]])
-                step = max(1, PAIRS_AT_ONCE // max(len(held), 1))
-                links += [near_links(held, prints[i : min(i + step, end)], radius) for i in range(begin, end, step)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x[i] for x in links]).view(np.int64)) for i in (0, 1)], names=["a", "b"])
+            new = len(places)
+            places = np.concatenate([places, batch.column("place").to_numpy()])
+            prints = np.concatenate([prints, batch.column("fingerprint").to_numpy().view(np.uint64)])
+            links = near_links(prints, *meetings(places, new, reach), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], names=["a", "b"])
+            held = (places >> GROUP_SHIFT == places[-1] >> GROUP_SHIFT) & (places & GUEST == 0)
+            places, prints = places[held], prints[held]
 
     return run
 
 
+def _slices(radius: int) -> Column:
+    """Hashes of one more slice of the bits than can differ, so that near fingerprints have one in common."""
+    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
+    bits = [F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + begin) for begin, end in zip(cuts, cuts[1:], strict=False)]
+    return F.array(*(F.xxhash64(F.lit(i), b) for i, b in enumerate(bits)))
+
+
+def placed(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Each distinct ``fingerprint`` once for every slice, with the place where it meets others that have the slice too."""
+    rows = prints.select("fingerprint", _tile().alias("tile"), F.explode(_slices(radius)).alias("slice"))
+    # At most 2**18 slices of 16 bits exist, however many fingerprints there are, and few are that common.
+    common = rows.groupBy("slice").agg(F.ceil(F.count("*") / TILE_PART).cast("int").alias("parts")).where("parts > 1")
+    split = rows.join(F.broadcast(common), "slice", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    met = split.withColumn("own", own).withColumn("part", F.explode(F.sequence("own", F.col("parts") - 1)))
+    group = F.shiftleft(F.xxhash64("slice", "part"), GROUP_SHIFT)
+    guest = F.when(F.col("part") != F.col("own"), GUEST).otherwise(0)
+    return met.select((group + guest + F.col("tile")).alias("place"), "fingerprint")
+
+
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (a, b) that join all of the distinct ``fingerprint`` values within the radius of each other."""
-    rows = prints.select("fingerprint", _tile().alias("tile"))
-    # At most 17**4 combinations of counts exist, however many fingerprints there are.
-    tiles = F.broadcast(rows.groupBy("tile").agg(F.ceil(F.count("*") / TILE_PART).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    reached = rows.select("fingerprint", F.explode(F.array(F.lit(0), *map(F.lit, near_tiles(radius)))).alias("step"), (F.col("tile") + F.col("step")).alias("tile"))
-    reached = reached.join(tiles, "tile").withColumn("own", F.when(F.col("step") == 0, own))
-    met = reached.select("fingerprint", "tile", "own", F.explode(F.sequence(F.coalesce("own", F.lit(0)), F.col("parts") - 1)).alias("part"))
-    home = (F.col("tile").cast("long") * 2**32 + F.col("part")).alias("home")
-    guest = F.coalesce(F.col("part") != F.col("own"), F.lit(True)).alias("guest")
-    dealt = met.select(home, guest, "fingerprint").repartition("home").sortWithinPartitions("home", "guest")
+    dealt = placed(prints, radius).repartition(F.shiftright("place", GROUP_SHIFT)).sortWithinPartitions("place")
     return dealt.mapInArrow(_compared(radius), "a long, b long")
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -65,3 +66,25 @@ def test_families_and_split_tiles(spark, monkeypatch):
 def test_population_counts_name_the_tile(spark):
     row = spark.createDataFrame([(-1,), (0,), (65535,)], "fingerprint long").select(fp._tile().alias("t")).orderBy(F.desc("t")).collect()
     assert [r.t for r in row] == [sum(24 * 32**i for i in range(4)), 24 + sum(8 * 32**i for i in range(1, 4)), sum(8 * 32**i for i in range(4))]
+
+
+def test_a_fingerprint_travels_once_for_each_slice(spark):
+    values = np.random.default_rng(6).integers(-(2**63), 2**63, 2000).tolist()
+    prints = spark.createDataFrame([(v,) for v in set(values)], "fingerprint long")
+    assert fp.placed(prints).count() == (fp.RADIUS + 1) * len(set(values))
+
+
+@pytest.mark.parametrize("radius", [0, 1, 5])
+def test_any_radius_finds_the_groups_of_all_pairs(spark, monkeypatch, radius):
+    """Fingerprints on both sides of the radius, in groups that are compared at once or over several tasks."""
+    rng = np.random.default_rng(radius)
+    values = set()
+    for base in rng.integers(0, 2**64, 150, dtype=np.uint64).tolist():
+        values |= {base} | {base ^ sum(1 << b for b in rng.choice(64, bits, replace=False).tolist()) for bits in (radius, radius, radius + 1)}
+    order = {v: i for i, v in enumerate(sorted(values))}
+    for part in (fp.TILE_PART, 2):
+        monkeypatch.setattr(fp, "TILE_PART", part)
+        prints = spark.createDataFrame([(v - 2**64 if v >= 2**63 else v,) for v in order], "fingerprint long")
+        links = fp.fingerprint_links(prints, radius).collect()
+        group = fp.joined_groups(len(order), *(np.array([order[r[i] % 2**64] for r in links], dtype=np.int64) for i in (0, 1)))
+        assert {v: group[i] for v, i in order.items()} == {v: order[w] for v, w in plain_groups({v: v for v in order}, radius).items()}
